@@ -58,13 +58,12 @@ def target_class_facets(spark: SparkSession, base: str) -> DataFrame:
 
 def tractability_facets_from(genes: DataFrame) -> DataFrame:
     """Per gene and modality, the ids of tractability entries that hold, in array order; null without data."""
-    cols = [
-        F.transform(
-            F.filter("tractability", lambda t, m=m: (t["modality"] == m) & F.coalesce(t["value"], F.lit(False))),
-            lambda t: t["id"],
-        ).alias(name)
-        for m, name in TRACTABILITY_FACETS.items()
-    ]
+
+    def holding(modality: str) -> F.Column:
+        entries = F.filter("tractability", lambda t: (t["modality"] == modality) & F.coalesce(t["value"], F.lit(False)))
+        return F.transform(entries, lambda t: t["id"])
+
+    cols = [holding(m).alias(name) for m, name in TRACTABILITY_FACETS.items()]
     return genes.select(F.col("id").alias("targetId"), *cols)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evidentia import tables
-from evidentia.sources.writers import write_sorted_tsv
+from evidentia.sources.writers import TSV_OPTIONS, write_sorted_tsv
 
 EXPORT_COLUMNS = ["variantId", "chromosome", "position", "studyId", "studyLocusId", "targetFromSourceId"]
 
@@ -47,7 +47,7 @@ def write_variant_tsv(spark: SparkSession, base: str, data_path: str, header_pat
 def read_variant_tsv(spark: SparkSession, data_path: str) -> DataFrame:
     """Read the exported lines back with the export's types."""
     schema = "variantId STRING, chromosome STRING, position INT, studyId STRING, studyLocusId STRING, targetFromSourceId STRING"
-    return spark.read.schema(schema).option("sep", "\t").option("header", "false").csv(data_path)
+    return spark.read.schema(schema).options(**TSV_OPTIONS).option("header", "false").csv(data_path)
 
 
 def variant_tsv_export(spark: SparkSession, base: str) -> DataFrame:

@@ -30,6 +30,10 @@ def write_json_lines(df: DataFrame, path: str, compression: str | None = None) -
     return path
 
 
+# Tab-separated text that keeps every value as written: no trimming, null as an empty field.
+TSV_OPTIONS = {"sep": "\t", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_sorted_tsv(df: DataFrame, order: Sequence, data_path: str, header_path: str) -> tuple[str, str]:
     """Headerless tab-separated files in global ``order``, plus one header file with the column names.
 
@@ -37,7 +41,13 @@ def write_sorted_tsv(df: DataFrame, order: Sequence, data_path: str, header_path
     contiguous slice of the order and the part files sort in that order.
     """
     spark = df.sparkSession
-    df.orderBy(*order).write.mode("overwrite").option("sep", "\t").option("header", "false").csv(data_path)
+    (
+        df.orderBy(*order)
+        .write.mode("overwrite")
+        .options(**TSV_OPTIONS)
+        .option("header", "false")
+        .csv(data_path)
+    )
     header = spark.createDataFrame([("\t".join(df.columns),)], "line STRING")
     header.coalesce(1).write.mode("overwrite").text(header_path)
     return data_path, header_path
