@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from evidentia.functions.columns import add_flag
 
 QC = "qualityControls"
+COMPLEX = (T.ArrayType, T.StructType, T.MapType)
 
 
 def split_valid(df: DataFrame, qc: str = QC) -> tuple[DataFrame, DataFrame]:
@@ -41,16 +43,20 @@ def flag_duplicates(
     """Flag all rows but one per ``key`` with ``flag``.
 
     The survivor is the first row in ``preference`` order, then in the order of
-    the row's own values, so the result does not depend on partitioning or
-    retries. Exact copies are first collapsed into one row with a copy count by
-    a partially aggregated ``groupBy``, so a key holding a large share of
-    copies never lands whole in one sort; the copies are re-expanded after
-    ranking.
+    the row's scalar columns (by column name, nulls first), then of a hash of
+    the whole row, so the result does not depend on partitioning or retries.
+    Exact copies are first collapsed into one row with a copy count by a
+    partially aggregated ``groupBy``, so a key holding a large share of copies
+    never lands whole in one sort; the copies are re-expanded after ranking.
     """
     cols = df.columns
-    orderable = [c for c in cols if c != key]
+    scalars = sorted(f.name for f in df.schema.fields if f.name != key and not isinstance(f.dataType, COMPLEX))
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    order = list(preference) + [F.xxhash64(*[F.col(c) for c in orderable])] + [F.col(c).asc_nulls_first() for c in orderable]
+    order = (
+        list(preference)
+        + [F.col(c).asc_nulls_first() for c in scalars]
+        + [F.xxhash64(*[F.col(c) for c in cols if c != key])]
+    )
     ranked = collapsed.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     expanded = ranked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     survivor = (F.col("_rank") == 1) & (F.col("_copy") == 1)

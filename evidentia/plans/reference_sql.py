@@ -590,3 +590,388 @@ REFERENCE_SQL: dict[str, str] = {
     "target_class_facets": TARGET_CLASS_FACETS,
     "tractability_facets": TRACTABILITY_FACETS,
 }
+
+# ---------------------------------------------------------------- evidence validation
+
+
+def _pv(p: str, a: float, b: float, lo: float, hi: float) -> str:
+    """Log-linear p-value score in DuckDB SQL, clamped; null for null or non-positive p."""
+    import math
+
+    la, lb = math.log10(a), math.log10(b)
+    return (
+        f"CASE WHEN {p} IS NULL OR {p} <= 0 THEN NULL ELSE "
+        f"least(greatest(({hi} - {lo}) * (log10({p}) - ({la!r})) / (({lb!r}) - ({la!r})) + {lo}, {lo}), {hi}) END"
+    )
+
+
+# Per provider: score expression and the id fields after the four common ones (DuckDB SQL).
+VALIDATION_RULES = {
+    "europepmc": ("CASE WHEN resourceScore IS NOT NULL THEN least(resourceScore / 100, 1) END", ["literature"]),
+    "gwas_credible_sets": ("resourceScore", ["studyLocusId"]),
+    "eva": (
+        "coalesce(list_max(list_transform(clinicalSignificances, lambda x: coalesce(CASE x"
+        " WHEN 'pathogenic' THEN 0.9 WHEN 'protective' THEN 0.9 WHEN 'drug response' THEN 0.9"
+        " WHEN 'association' THEN 0.9 WHEN 'confers sensitivity' THEN 0.9 WHEN 'likely pathogenic' THEN 0.7"
+        " WHEN 'risk factor' THEN 0.5 WHEN 'affects' THEN 0.5 WHEN 'established risk allele' THEN 0.5"
+        " WHEN 'other' THEN 0.3 WHEN 'uncertain significance' THEN 0.3 WHEN 'uncertain risk allele' THEN 0.3"
+        " WHEN 'conflicting interpretations of pathogenicity' THEN 0.3 WHEN 'conflicting data from submitters' THEN 0.3"
+        " WHEN 'low penetrance' THEN 0.3 WHEN 'likely risk allele' THEN 0.3 ELSE 0 END, 0))), 0)"
+        " + CASE confidence WHEN 'practice guideline' THEN 0.1 WHEN 'reviewed by expert panel' THEN 0.07"
+        " WHEN 'criteria provided, multiple submitters, no conflicts' THEN 0.05"
+        " WHEN 'criteria provided, conflicting interpretations' THEN 0.02"
+        " WHEN 'criteria provided, single submitter' THEN 0.02 ELSE 0 END",
+        ["studyId", "variantId"],
+    ),
+    "gene_burden": (_pv("resourceScore", 1e-7, 1e-17, 0.25, 1.0), ["ancestryId", "diseaseFromSource", "statisticalMethod"]),
+    "clingen": (
+        "CASE confidence WHEN 'Definitive' THEN 1 WHEN 'Strong' THEN 1 WHEN 'Moderate' THEN 0.5 WHEN 'Limited' THEN 0.01"
+        " WHEN 'Disputed' THEN 0.01 WHEN 'Refuted' THEN 0.01 WHEN 'No Known Disease Relationship' THEN 0.01 END",
+        ["diseaseFromSource", "studyId"],
+    ),
+    "impc": ("resourceScore / 100", ["diseaseFromSource"]),
+    "orphanet": ("CASE confidence WHEN 'Assessed' THEN 1 WHEN 'Not yet assessed' THEN 0.5 END", []),
+    "intogen": (_pv("resourceScore", 0.1, 1e-10, 0.25, 1.0), []),
+    "cancer_gene_census": ("resourceScore", []),
+    "crispr_screen": (_pv("resourceScore", 0.5, 0.005, 0.0, 1.0), ["studyId"]),
+    "uniprot_literature": ("CASE confidence WHEN 'high' THEN 1 WHEN 'medium' THEN 0.5 END", ["diseaseFromSource"]),
+}
+
+TRAIT_RULES = {
+    "eva": (
+        "CASE WHEN regexp_matches(array_to_string(clinicalSignificances, ''), '(?i)pathogenic')"
+        " AND regexp_matches(array_to_string(clinicalSignificances, ''), '(?i)protect') THEN NULL"
+        " WHEN regexp_matches(array_to_string(clinicalSignificances, ''), '(?i)pathogenic') THEN 'risk'"
+        " WHEN regexp_matches(array_to_string(clinicalSignificances, ''), '(?i)protect') THEN 'protect' END"
+    ),
+    "gene_burden": (
+        "CASE WHEN oddsRatio > 1 THEN 'risk' WHEN oddsRatio < 1 THEN 'protect'"
+        " WHEN beta > 0 THEN 'risk' WHEN beta < 0 THEN 'protect' END"
+    ),
+    "impc": "CASE WHEN diseaseId IS NOT NULL THEN 'risk' END",
+    "orphanet": "CASE WHEN diseaseId IS NOT NULL THEN 'risk' END",
+    "intogen": "CASE WHEN diseaseId IS NOT NULL THEN 'risk' END",
+    "cancer_gene_census": "CASE WHEN diseaseId IS NOT NULL THEN 'risk' END",
+}
+
+TARGET_RULES = {
+    "gene_burden": "'LoF'",
+    "impc": "CASE WHEN diseaseId IS NOT NULL THEN 'LoF' END",
+    "cancer_gene_census": "CASE targetRole WHEN 'oncogene' THEN 'GoF' WHEN 'tsg' THEN 'LoF' END",
+}
+
+RAW_SCALARS = [
+    "ancestryId", "beta", "confidence", "curationDate", "datasourceId", "datatypeId", "diseaseFromSource",
+    "diseaseFromSourceMappedId", "oddsRatio", "pValueExponent", "pValueMantissa", "releaseDate", "resourceScore",
+    "statisticalMethod", "studyId", "studyLocusId", "targetFromSourceId", "variantId",
+]
+
+
+def _text(c: str) -> str:
+    if c == "literature":
+        return "coalesce('[' || array_to_string(list_transform(literature, lambda x: coalesce(x, 'null')), ', ') || ']', 'null')"
+    return f"coalesce(CAST({c} AS VARCHAR), 'null')"
+
+
+def _case(sources: list[str], rules: dict[str, str]) -> str:
+    branches = " ".join(f"WHEN '{s}' THEN {rules[s]}" for s in sources if s in rules)
+    return f"CASE datasourceId {branches} END" if branches else "NULL"
+
+
+def validation_sql(sources: list[str]) -> str:
+    """All rows of the listed providers, validated and flagged, as DuckDB SQL (one CTE chain)."""
+    listed = ", ".join(f"'{s}'" for s in sources)
+    ids = " ".join(
+        f"WHEN '{s}' THEN sha1({' || '.join(_text(c) for c in ['targetId', 'targetFromSourceId', 'diseaseId', 'datasourceId'] + VALIDATION_RULES[s][1])})"
+        for s in sources
+    )
+    scalars = sorted(RAW_SCALARS + ["targetId", "diseaseId", "publicationDate", "evidenceDate", "score"])
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in scalars)
+    return f"""
+roles AS ({CANCER_GENE_ROLES}),
+ev AS (SELECT row_number() OVER () AS rid, * FROM evidence_raw WHERE datasourceId IN ({listed})),
+glut AS (
+  SELECT DISTINCT a.alias, a.gid, a.biotype, roles.role FROM (
+    SELECT id AS alias, id AS gid, biotype FROM gene_targets
+    UNION ALL SELECT approvedSymbol, id, biotype FROM gene_targets
+    UNION ALL SELECT unnest(list_transform(proteinIds, lambda p: p.id)), id, biotype FROM gene_targets) a
+  LEFT JOIN roles ON roles.targetId = a.gid
+  WHERE a.alias IS NOT NULL),
+{LIVE},
+{REPLACED},
+dlut AS (SELECT sid AS alias, sid AS diseaseId FROM live
+         UNION ALL SELECT rep.sid, rep.rid FROM rep JOIN live ON live.sid = rep.rid),
+refs AS (
+  SELECT ref, min(firstPublicationDate) AS d FROM (
+    SELECT unnest([pmid, id, pmcid]) AS ref, firstPublicationDate FROM literature_index
+    WHERE source IN ('MED', 'PPR', 'AGR')) WHERE ref IS NOT NULL GROUP BY ref),
+pub AS (
+  SELECT x.rid, min(refs.d) AS publicationDate
+  FROM (SELECT rid, upper(trim(unnest(literature))) AS ref FROM ev) x JOIN refs USING (ref) GROUP BY x.rid),
+res AS (
+  SELECT ev.*, g.gid AS targetId, g.biotype, g.role AS targetRole, d.diseaseId, pub.publicationDate
+  FROM ev LEFT JOIN glut g ON g.alias = ev.targetFromSourceId
+  LEFT JOIN dlut d ON d.alias = ev.diseaseFromSourceMappedId LEFT JOIN pub USING (rid)),
+sc AS (
+  SELECT *, least(publicationDate, curationDate, releaseDate) AS evidenceDate,
+         CAST({_case(sources, {s: VALIDATION_RULES[s][0] for s in sources})} AS DOUBLE) AS score,
+         {_case(sources, TRAIT_RULES)} AS directionOnTrait,
+         {_case(sources, TARGET_RULES)} AS directionOnTarget,
+         CASE datasourceId {ids} END AS id
+  FROM res),
+fl AS (
+  SELECT *, list_filter([CASE WHEN targetId IS NULL THEN 'No valid target' END,
+                         CASE WHEN diseaseId IS NULL THEN 'No valid disease' END,
+                         CASE WHEN score IS NULL OR score < 0 OR score > 1 THEN 'No valid score' END],
+                        lambda f: f IS NOT NULL) AS flags
+  FROM sc),
+dup AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY len(flags), score DESC NULLS LAST,
+                                    evidenceDate ASC NULLS LAST, {order}) AS rn
+  FROM fl),
+validated AS (
+  SELECT * REPLACE (
+           CASE WHEN length(variantId) > 300 THEN
+             CASE WHEN regexp_matches(variantId, '^[^_]+_[^_]+_')
+                  THEN 'OTVAR_' || split_part(variantId, '_', 1) || '_' || split_part(variantId, '_', 2) || '_' || md5(variantId)
+                  ELSE 'OTVAR_' || md5(variantId) END
+           ELSE variantId END AS variantId),
+         list_sort(flags || CASE WHEN rn > 1 THEN ['Duplicated'] ELSE [] END) AS qualityControls
+  FROM dup)"""
+
+
+SCORED_SOURCES_SQL = [
+    "europepmc", "gwas_credible_sets", "eva", "gene_burden", "clingen", "impc", "orphanet", "intogen",
+    "cancer_gene_census", "crispr_screen", "uniprot_literature",
+]
+
+
+def _validate(sources: list[str], columns: str) -> str:
+    return f"WITH {validation_sql(sources)}\nSELECT {columns} FROM validated"
+
+
+VALIDATE_LITERATURE_EVIDENCE = _validate(
+    ["europepmc"],
+    "id, datasourceId, datatypeId, targetFromSourceId, targetId, diseaseFromSourceMappedId, diseaseId, literature, "
+    "score, publicationDate, evidenceDate, qualityControls",
+)
+VALIDATE_GWAS_EVIDENCE = _validate(
+    ["gwas_credible_sets"],
+    "id, datasourceId, targetId, diseaseId, studyLocusId, variantId, score, evidenceDate, qualityControls",
+)
+VALIDATE_VARIANT_EVIDENCE = _validate(
+    ["eva"], "id, targetId, diseaseId, variantId, score, directionOnTrait, qualityControls"
+)
+VALIDATE_GENE_BURDEN_EVIDENCE = _validate(
+    ["gene_burden"],
+    "id, targetId, diseaseId, score, directionOnTarget, directionOnTrait, pValueMantissa, pValueExponent, qualityControls",
+)
+VALIDATE_CURATED_EVIDENCE = _validate(
+    ["clingen"], "id, targetId, diseaseId, confidence, score, evidenceDate, qualityControls"
+)
+VALIDATE_ANIMAL_MODEL_EVIDENCE = _validate(
+    ["impc"], "id, targetId, diseaseId, score, directionOnTrait, directionOnTarget, qualityControls"
+)
+VALIDATE_RARE_DISEASE_EVIDENCE = _validate(["orphanet"], "id, targetId, diseaseId, score, directionOnTrait, qualityControls")
+VALIDATE_SOMATIC_EVIDENCE = _validate(
+    ["intogen", "cancer_gene_census"],
+    "id, datasourceId, targetId, diseaseId, score, directionOnTrait, directionOnTarget, qualityControls",
+)
+VALIDATE_SCREEN_EVIDENCE = _validate(["crispr_screen"], "id, targetId, diseaseId, studyId, score, qualityControls")
+VALIDATE_PROTEIN_LITERATURE_EVIDENCE = _validate(
+    ["uniprot_literature"], "id, targetId, diseaseId, confidence, score, qualityControls"
+)
+
+SCORED = f"""{validation_sql(SCORED_SOURCES_SQL)},
+scored AS (
+  SELECT id, datasourceId, datatypeId, targetId, diseaseId, score, evidenceDate,
+         CASE WHEN regexp_matches(evidenceDate, '^[0-9]{{4}}([^0-9]|$)') THEN CAST(substr(evidenceDate, 1, 4) AS INTEGER)
+              ELSE 2027 END AS year
+  FROM validated WHERE len(qualityControls) = 0),
+scored_rows AS (SELECT * FROM scored WHERE year <= 2027)"""
+
+SCORED_EVIDENCE = f"""
+WITH {SCORED}
+SELECT id, datasourceId, datatypeId, targetId, diseaseId, score, evidenceDate, year FROM scored_rows
+"""
+
+# ---------------------------------------------------------------- association scoring
+
+H1000_SQL = "1.64393456668156"
+
+SOURCE_HARMONIC_SUMS = f"""
+WITH {SCORED},
+r AS (SELECT datasourceId, targetId, diseaseId, score,
+             row_number() OVER (PARTITION BY datasourceId, targetId, diseaseId ORDER BY score DESC) AS k
+      FROM scored_rows WHERE score > 0)
+SELECT datasourceId, targetId, diseaseId,
+       sum(CASE WHEN k <= 50 THEN score / (k * k) ELSE 0 END) AS harmonicSum,
+       sum(CASE WHEN k <= 50 THEN score / (k * k) ELSE 0 END) / {H1000_SQL} AS normalisedScore,
+       count(*) AS evidenceCount
+FROM r GROUP BY ALL
+"""
+
+UNCAPPED_PAIR_HARMONIC_SUMS = f"""
+WITH {SCORED},
+r AS (SELECT targetId, diseaseId, score,
+             row_number() OVER (PARTITION BY targetId, diseaseId ORDER BY score DESC) AS k
+      FROM scored_rows WHERE score IS NOT NULL)
+SELECT targetId, diseaseId, sum(score / (k * k)) / {H1000_SQL} AS score, count(*) AS scoreCount FROM r GROUP BY ALL
+"""
+
+TOP_EVIDENCE_SCORES = f"""
+WITH {SCORED}
+SELECT targetId, diseaseId, list(score ORDER BY score DESC)[1:50] AS topScores, count(*) AS scoreCount
+FROM scored_rows WHERE score > 0 GROUP BY ALL
+"""
+
+BEST_EVIDENCE_PER_PAIR = f"""
+WITH {SCORED}
+SELECT id, datasourceId, targetId, diseaseId, score, year FROM (
+  SELECT *, max(score) OVER (PARTITION BY targetId, diseaseId) AS best FROM scored_rows) WHERE score = best
+"""
+
+SOURCE_SCORES = """pos AS (SELECT datasourceId, datatypeId, targetId, diseaseId, year, score FROM {src} WHERE score > 0),
+gy AS (SELECT datasourceId, datatypeId, targetId, diseaseId, year, count(*) AS c FROM pos GROUP BY ALL),
+cum AS (
+  SELECT g.datasourceId, g.datatypeId, g.targetId, g.diseaseId, g.year, g.c, p.score,
+         row_number() OVER (PARTITION BY g.datasourceId, g.datatypeId, g.targetId, g.diseaseId, g.year
+                            ORDER BY p.score DESC) AS k
+  FROM gy g JOIN pos p ON p.datasourceId = g.datasourceId AND p.datatypeId = g.datatypeId
+    AND p.targetId = g.targetId AND p.diseaseId = g.diseaseId AND p.year <= g.year),
+ss AS (
+  SELECT datasourceId, datatypeId, targetId, diseaseId, year, any_value(c) AS yearlyEvidenceCount,
+         sum(CASE WHEN k <= 50 THEN score / (k * k) ELSE 0 END) / 1.64393456668156 AS associationScore
+  FROM cum GROUP BY ALL),
+src AS (
+  SELECT ss.*, w.weight, w.datatypeId AS wdt FROM ss JOIN datasource_weights w USING (datasourceId)),
+ov_latest AS (
+  SELECT py.targetId, py.diseaseId, py.year, s.datasourceId,
+         arg_max(s.associationScore, s.year) * any_value(s.weight) AS v
+  FROM (SELECT DISTINCT targetId, diseaseId, year FROM src) py
+  JOIN src s ON s.targetId = py.targetId AND s.diseaseId = py.diseaseId AND s.year <= py.year GROUP BY ALL),
+ov_ranked AS (SELECT *, row_number() OVER (PARTITION BY targetId, diseaseId, year ORDER BY v DESC) AS k FROM ov_latest),
+ov_counts AS (SELECT targetId, diseaseId, year, sum(yearlyEvidenceCount) AS c FROM src GROUP BY ALL),
+ov AS (
+  SELECT r.targetId, r.diseaseId, r.year,
+         sum(CASE WHEN r.k <= 50 THEN r.v / (r.k * r.k) ELSE 0 END) / 1.64393456668156 AS associationScore,
+         coalesce(any_value(c.c), 0) AS yearlyEvidenceCount
+  FROM ov_ranked r LEFT JOIN ov_counts c USING (targetId, diseaseId, year) GROUP BY ALL),
+hn AS (SELECT i AS n, sum(1.0 / (i * i)) OVER (ORDER BY i) AS h FROM range(1, 200) t(i)),
+dt_latest AS (
+  SELECT py.targetId, py.diseaseId, py.wdt, py.year, s.datasourceId, arg_max(s.associationScore, s.year) AS v
+  FROM (SELECT DISTINCT targetId, diseaseId, wdt, year FROM src) py
+  JOIN src s ON s.targetId = py.targetId AND s.diseaseId = py.diseaseId AND s.wdt = py.wdt AND s.year <= py.year
+  GROUP BY ALL),
+dt_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY targetId, diseaseId, wdt, year ORDER BY v DESC) AS k,
+         count(*) OVER (PARTITION BY targetId, diseaseId, wdt, year) AS n
+  FROM dt_latest),
+dt_counts AS (SELECT targetId, diseaseId, wdt, year, sum(yearlyEvidenceCount) AS c FROM src GROUP BY ALL),
+dt AS (
+  SELECT r.targetId, r.diseaseId, r.wdt AS datatypeId, r.year,
+         sum(CASE WHEN r.k <= 50 THEN r.v / (r.k * r.k) ELSE 0 END) / any_value(hn.h) AS associationScore,
+         coalesce(any_value(c.c), 0) AS yearlyEvidenceCount
+  FROM dt_ranked r JOIN hn ON hn.n = r.n LEFT JOIN dt_counts c USING (targetId, diseaseId, wdt, year)
+  GROUP BY r.targetId, r.diseaseId, r.wdt, r.year)"""
+
+SOURCE_SCORES_BY_YEAR = f"""
+WITH {SCORED},
+{SOURCE_SCORES.format(src="scored_rows")}
+SELECT datasourceId, datatypeId, targetId, diseaseId, year, associationScore, yearlyEvidenceCount,
+       'datasourceId' AS aggregationType, datasourceId AS aggregationValue
+FROM ss
+"""
+
+OVERALL_SCORES_BY_YEAR = f"""
+WITH {SCORED},
+{SOURCE_SCORES.format(src="scored_rows")}
+SELECT targetId, diseaseId, year, associationScore, yearlyEvidenceCount, 'overall' AS aggregationType,
+       'None' AS aggregationValue
+FROM ov
+"""
+
+DATATYPE_SCORES_BY_YEAR = f"""
+WITH {SCORED},
+{SOURCE_SCORES.format(src="scored_rows")}
+SELECT targetId, diseaseId, datatypeId, year, associationScore, yearlyEvidenceCount, 'datatypeId' AS aggregationType,
+       datatypeId AS aggregationValue
+FROM dt
+"""
+
+ASSOCIATION_NOVELTY = f"""
+WITH {SCORED},
+{SOURCE_SCORES.format(src="scored_rows")},
+firsts AS (SELECT targetId, diseaseId, min(year) AS f FROM ov GROUP BY ALL),
+spine AS (SELECT f.targetId, f.diseaseId, s.year FROM firsts f, generate_series(f.f - 5, 2027) AS s(year)),
+filled AS (
+  SELECT sp.targetId, sp.diseaseId, sp.year,
+         coalesce(arg_max(o.associationScore, o.year), 0) AS score,
+         any_value(CASE WHEN o.year = sp.year THEN o.yearlyEvidenceCount END) AS cnt
+  FROM spine sp LEFT JOIN ov o ON o.targetId = sp.targetId AND o.diseaseId = sp.diseaseId AND o.year <= sp.year
+  GROUP BY ALL),
+delta AS (
+  SELECT *, score - coalesce(lag(score) OVER (PARTITION BY targetId, diseaseId ORDER BY year), score) AS d FROM filled),
+nov AS (
+  SELECT a.targetId, a.diseaseId, a.year, a.score, a.cnt,
+         max(b.d / (1 + exp(2 * ((a.year - b.year) - 3)))) AS novelty
+  FROM delta a JOIN delta b ON b.targetId = a.targetId AND b.diseaseId = a.diseaseId
+    AND b.year BETWEEN a.year - 10 AND a.year
+  GROUP BY ALL)
+SELECT targetId, diseaseId,
+       max(CASE WHEN year = 2027 THEN score END) AS associationScore,
+       sum(cnt) AS evidenceCount,
+       max(CASE WHEN year = 2026 THEN novelty END) AS currentNovelty,
+       list({{'year': CASE WHEN year = 2027 THEN NULL ELSE year END, 'associationScore': score,
+              'novelty': CASE WHEN year = 2027 THEN NULL ELSE novelty END, 'yearlyEvidenceCount': cnt}} ORDER BY year) AS timeseries
+FROM nov GROUP BY ALL
+"""
+
+PROPAGATED_EVIDENCE = f"""
+WITH RECURSIVE {SCORED},
+raw_edges AS (
+  SELECT regexp_extract(sub, '[^/]*$') AS sub, pred, regexp_extract(obj, '[^/]*$') AS obj FROM disease_edges),
+remapped AS (
+  SELECT DISTINCT coalesce(a.rid, e.sub) AS sub, e.pred, coalesce(b.rid, e.obj) AS obj
+  FROM raw_edges e LEFT JOIN rep a ON a.sid = e.sub LEFT JOIN rep b ON b.sid = e.obj
+  WHERE coalesce(a.rid, e.sub) IS DISTINCT FROM coalesce(b.rid, e.obj)),
+isa AS (
+  SELECT DISTINCT sub AS child, obj AS parent FROM remapped
+  WHERE pred = 'is_a' AND sub IN (SELECT sid FROM live) AND obj IN (SELECT sid FROM live)),
+reach(id, ancestor) AS (
+  SELECT child, parent FROM isa
+  UNION
+  SELECT r.id, i.parent FROM reach r JOIN isa i ON i.child = r.ancestor),
+closure AS (SELECT DISTINCT id, ancestor FROM reach WHERE id <> ancestor),
+expansion AS (SELECT sid AS id, sid AS term FROM live UNION ALL SELECT id, ancestor FROM closure)
+SELECT s.id, s.datasourceId, s.targetId, s.diseaseId AS sourceDiseaseId,
+       CASE WHEN w.toPropagate = false THEN s.diseaseId ELSE e.term END AS diseaseId, s.score, s.year
+FROM scored_rows s LEFT JOIN datasource_weights w USING (datasourceId)
+LEFT JOIN expansion e ON e.id = s.diseaseId AND coalesce(w.toPropagate, true)
+WHERE w.toPropagate = false OR e.term IS NOT NULL
+"""
+
+REFERENCE_SQL.update(
+    {
+        "validate_literature_evidence": VALIDATE_LITERATURE_EVIDENCE,
+        "validate_gwas_evidence": VALIDATE_GWAS_EVIDENCE,
+        "validate_variant_evidence": VALIDATE_VARIANT_EVIDENCE,
+        "validate_gene_burden_evidence": VALIDATE_GENE_BURDEN_EVIDENCE,
+        "validate_curated_evidence": VALIDATE_CURATED_EVIDENCE,
+        "validate_animal_model_evidence": VALIDATE_ANIMAL_MODEL_EVIDENCE,
+        "validate_rare_disease_evidence": VALIDATE_RARE_DISEASE_EVIDENCE,
+        "validate_somatic_evidence": VALIDATE_SOMATIC_EVIDENCE,
+        "validate_screen_evidence": VALIDATE_SCREEN_EVIDENCE,
+        "validate_protein_literature_evidence": VALIDATE_PROTEIN_LITERATURE_EVIDENCE,
+        "scored_evidence": SCORED_EVIDENCE,
+        "source_harmonic_sums": SOURCE_HARMONIC_SUMS,
+        "uncapped_pair_harmonic_sums": UNCAPPED_PAIR_HARMONIC_SUMS,
+        "top_evidence_scores": TOP_EVIDENCE_SCORES,
+        "best_evidence_per_pair": BEST_EVIDENCE_PER_PAIR,
+        "source_scores_by_year": SOURCE_SCORES_BY_YEAR,
+        "overall_scores_by_year": OVERALL_SCORES_BY_YEAR,
+        "datatype_scores_by_year": DATATYPE_SCORES_BY_YEAR,
+        "association_novelty": ASSOCIATION_NOVELTY,
+        "propagated_evidence": PROPAGATED_EVIDENCE,
+    }
+)
