@@ -25,14 +25,7 @@ from pyspark.sql import functions as F
 
 from evidentia import tables
 from evidentia.functions.columns import H1000, TOP_K, harmonic_sum
-from evidentia.operators.timeseries import (
-    carry_forward,
-    collate_timeseries,
-    cumulative_harmonic_score,
-    novelty,
-    year_spine,
-    yearly_top_scores,
-)
+from evidentia.operators.timeseries import collate_series, cumulative_harmonic_score, yearly_top_scores
 from evidentia.plans.evidence import AS_OF_YEAR, UNDATED_YEAR, scored_evidence
 from evidentia.session import work_path
 
@@ -156,33 +149,49 @@ def collate(rows: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     of its pair in ``rows`` (across all aggregation values) and ends at the
     undated year.
     """
-    undated = as_of_year + 1
-    yearly = rows.select(*YEARLY_COLUMNS)
-    spine = year_spine(yearly, ASSOCIATION_KEYS, ["diseaseId", "targetId"], lead_years=SPINE_LEAD_YEARS, last_year=undated)
-    series = carry_forward(spine, yearly, ASSOCIATION_KEYS, "associationScore")
-    series = novelty(series, ASSOCIATION_KEYS, window=NOVELTY_WINDOW, scale=NOVELTY_SCALE, shift=NOVELTY_SHIFT)
-    return collate_timeseries(series, ASSOCIATION_KEYS, undated_year=undated, current_year=as_of_year)
+    return collate_series(
+        rows.select(*YEARLY_COLUMNS),
+        pair=["diseaseId", "targetId"],
+        keys=ASSOCIATION_KEYS,
+        undated_year=as_of_year + 1,
+        lead_years=SPINE_LEAD_YEARS,
+        window=NOVELTY_WINDOW,
+        scale=NOVELTY_SCALE,
+        shift=NOVELTY_SHIFT,
+    )
+
+
+AGGREGATIONS = ("datasourceId", "datatypeId", "overall")
 
 
 def association_tables(
-    evidence: DataFrame, weights: DataFrame, as_of_year: int = AS_OF_YEAR
+    evidence: DataFrame, weights: DataFrame, as_of_year: int = AS_OF_YEAR, aggregations=AGGREGATIONS
 ) -> dict[str, DataFrame]:
-    """The three collated tables of one evidence table: by source, by datatype and overall."""
+    """The collated tables of one evidence table: by source, by datatype and overall (or a subset)."""
     src = source_scores(evidence)
-    return {
-        "datasourceId": collate(src.select(*YEARLY_COLUMNS), as_of_year),
-        "datatypeId": collate(datatype_scores(src, weights).select(*YEARLY_COLUMNS), as_of_year),
-        "overall": collate(overall_scores(src, weights).select(*YEARLY_COLUMNS), as_of_year),
+    if len(aggregations) > 1:
+        path = work_path(evidence.sparkSession, "source-scores")
+        src.write.mode("overwrite").parquet(path)
+        src = evidence.sparkSession.read.parquet(path)
+    build = {
+        "datasourceId": lambda: src,
+        "datatypeId": lambda: datatype_scores(src, weights),
+        "overall": lambda: overall_scores(src, weights),
     }
+    return {agg: collate(build[agg]().select(*YEARLY_COLUMNS), as_of_year) for agg in aggregations}
 
 
 def release_tables(
-    direct: DataFrame, propagated: DataFrame, weights: DataFrame, as_of_year: int = AS_OF_YEAR
+    direct: DataFrame,
+    propagated: DataFrame,
+    weights: DataFrame,
+    as_of_year: int = AS_OF_YEAR,
+    aggregations=AGGREGATIONS,
 ) -> dict[tuple[bool, str], DataFrame]:
-    """All six association tables, keyed by (isDirect, aggregationType)."""
+    """The association tables, keyed by (isDirect, aggregationType): six by default."""
     out = {}
     for is_direct, ev in ((True, direct), (False, propagated)):
-        for agg, df in association_tables(ev, weights, as_of_year).items():
+        for agg, df in association_tables(ev, weights, as_of_year, aggregations).items():
             out[(is_direct, agg)] = df.withColumn("isDirect", F.lit(is_direct))
     return out
 
@@ -338,7 +347,7 @@ def _materialised_propagation(spark: SparkSession, base: str, scored: DataFrame)
     return spark.read.parquet(path)
 
 
-def association_scores(spark: SparkSession, base: str) -> DataFrame:
+def association_scores(spark: SparkSession, base: str, aggregations=AGGREGATIONS) -> DataFrame:
     """The association release: direct and indirect, by source, by datatype and overall, stacked with isDirect."""
     weights = tables.read(spark, base, "datasource_weights")
     scored = scored_evidence(spark, base)
@@ -346,7 +355,7 @@ def association_scores(spark: SparkSession, base: str) -> DataFrame:
     scored.select(*SOURCE_KEYS, "year", "score").write.mode("overwrite").parquet(path)
     direct = spark.read.parquet(path)
     propagated = _materialised_propagation(spark, base, direct)
-    return _stack(release_tables(direct, propagated, weights).values())
+    return _stack(release_tables(direct, propagated, weights, aggregations=aggregations).values())
 
 
 def run_associations(spark: SparkSession, evidence_path: str, release_base: str, destination: str) -> dict[str, str]:
