@@ -50,12 +50,22 @@ def harmonic_normaliser_column(n: F.Column) -> F.Column:
 
 
 def source_scores(scored: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Cumulative yearly score per source, gene and disease, for years with evidence (score > 0 only)."""
-    positive = scored.where(F.col("score") > 0).select(*SOURCE_KEYS, "year", "score")
-    yearly = yearly_top_scores(positive, SOURCE_KEYS, k=k)
-    out = cumulative_harmonic_score(yearly, SOURCE_KEYS, k=k)
+    """Cumulative yearly score per source, gene and disease, for years with evidence (score > 0 only).
+
+    A source group is keyed by source, gene and disease; its ``datatypeId`` is
+    the smallest datatype among its rows, so rows that disagree on the
+    datatype never split a group.
+    """
+    keys = ["datasourceId", "targetId", "diseaseId"]
+    positive = scored.where(F.col("score") > 0).select(*keys, "datatypeId", "year", "score")
+    yearly = yearly_top_scores(positive, keys, k=k, extra_aggregates=[F.min("datatypeId").alias("_dt")])
+    out = cumulative_harmonic_score(yearly, keys, k=k)
+    whole = Window.partitionBy(*keys)
     return out.select(
-        *SOURCE_KEYS,
+        "datasourceId",
+        F.min("_dt").over(whole).alias("datatypeId"),
+        "targetId",
+        "diseaseId",
         "year",
         "associationScore",
         "yearlyEvidenceCount",

@@ -832,17 +832,17 @@ SELECT id, datasourceId, targetId, diseaseId, score, year FROM (
 """
 
 SOURCE_SCORES = """pos AS (SELECT datasourceId, datatypeId, targetId, diseaseId, year, score FROM {src} WHERE score > 0),
-gy AS (SELECT datasourceId, datatypeId, targetId, diseaseId, year, count(*) AS c FROM pos GROUP BY ALL),
+gy AS (SELECT datasourceId, targetId, diseaseId, year, count(*) AS c FROM pos GROUP BY ALL),
+gdt AS (SELECT datasourceId, targetId, diseaseId, min(datatypeId) AS datatypeId FROM pos GROUP BY ALL),
 cum AS (
-  SELECT g.datasourceId, g.datatypeId, g.targetId, g.diseaseId, g.year, g.c, p.score,
-         row_number() OVER (PARTITION BY g.datasourceId, g.datatypeId, g.targetId, g.diseaseId, g.year
-                            ORDER BY p.score DESC) AS k
-  FROM gy g JOIN pos p ON p.datasourceId = g.datasourceId AND p.datatypeId = g.datatypeId
+  SELECT g.datasourceId, g.targetId, g.diseaseId, g.year, g.c, p.score,
+         row_number() OVER (PARTITION BY g.datasourceId, g.targetId, g.diseaseId, g.year ORDER BY p.score DESC) AS k
+  FROM gy g JOIN pos p ON p.datasourceId = g.datasourceId
     AND p.targetId = g.targetId AND p.diseaseId = g.diseaseId AND p.year <= g.year),
 ss AS (
-  SELECT datasourceId, datatypeId, targetId, diseaseId, year, any_value(c) AS yearlyEvidenceCount,
+  SELECT cum.datasourceId, gdt.datatypeId, cum.targetId, cum.diseaseId, cum.year, any_value(c) AS yearlyEvidenceCount,
          sum(CASE WHEN k <= 50 THEN score / (k * k) ELSE 0 END) / 1.64393456668156 AS associationScore
-  FROM cum GROUP BY ALL),
+  FROM cum JOIN gdt USING (datasourceId, targetId, diseaseId) GROUP BY ALL),
 src AS (
   SELECT ss.*, w.weight, w.datatypeId AS wdt FROM ss JOIN datasource_weights w USING (datasourceId)),
 ov_latest AS (
