@@ -74,35 +74,53 @@ def source_scores(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def _carried_sources(src: DataFrame, group: list[str]) -> DataFrame:
-    """Each source's latest score at every year its group has a row, from the source's first year on."""
-    years = src.select(*group, "year").distinct()
-    firsts = src.groupBy(*group, "datasourceId").agg(F.min("year").alias("_first"))
-    grid = years.join(firsts, group).where(F.col("year") >= F.col("_first")).drop("_first")
-    rows = src.select(*group, "datasourceId", "year", "associationScore", "yearlyEvidenceCount", "weight")
-    joined = grid.join(rows, group + ["datasourceId", "year"], "left")
-    w = (
-        Window.partitionBy(*group, "datasourceId")
-        .orderBy("year")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return joined.withColumn("_carried", F.last("associationScore", ignorenulls=True).over(w)).withColumn(
-        "weight", F.last("weight", ignorenulls=True).over(w)
-    )
-
-
 def _weighted(source: DataFrame, weights: DataFrame) -> DataFrame:
     w = F.broadcast(weights.select("datasourceId", "weight", F.col("datatypeId").alias("weightDatatypeId")))
     return source.join(w, "datasourceId")
 
 
+def _rollup(src: DataFrame, group: list[str], value: F.Column, normaliser, k: int) -> DataFrame:
+    """Per group and year with a row: rank-discounted sum over each source's latest value so far.
+
+    Each group's source-year rows (bounded by sources x calendar years) are
+    gathered into one sorted array after one shuffle by group; every year's
+    value is computed from that array, so no (group, year, source) grid is
+    joined. ``normaliser`` maps the number of sources seen to the divisor.
+    """
+    entry = F.struct(
+        F.col("year").alias("y"),
+        F.col("datasourceId").alias("k"),
+        value.cast("double").alias("v"),
+        F.col("yearlyEvidenceCount").cast("long").alias("c"),
+    )
+    per_group = src.repartition(*group).groupBy(*group).agg(F.array_sort(F.collect_list(entry)).alias("_e"))
+    e = F.col("_e")
+    rows = per_group.select(*group, e, F.explode(F.array_distinct(F.transform(e, lambda x: x["y"]))).alias("year"))
+    y = F.col("year")
+    seen = F.array_distinct(F.transform(F.filter(e, lambda x: x["y"] <= y), lambda x: x["k"]))
+    latest = F.transform(
+        seen,
+        lambda s: F.aggregate(e, F.lit(None).cast("double"), lambda a, x: F.when((x["k"] == s) & (x["y"] <= y), x["v"]).otherwise(a)),
+    )
+    rows = rows.withColumn("_vals", latest)
+    best = F.slice(F.sort_array(F.col("_vals"), asc=False), 1, k)
+    count = F.aggregate(e, F.lit(0).cast("long"), lambda a, x: a + F.when(x["y"] == y, F.coalesce(x["c"], F.lit(0).cast("long"))).otherwise(F.lit(0).cast("long")))
+    return rows.select(
+        *group,
+        "year",
+        (harmonic_sum(best) / normaliser(F.size("_vals"))).alias("associationScore"),
+        count.alias("yearlyEvidenceCount"),
+    )
+
+
 def overall_scores(source: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataFrame:
     """Weighted cumulative score per pair and year over each listed source's latest score."""
-    carried = _carried_sources(_weighted(source, weights), PAIR)
-    values = F.slice(F.sort_array(F.collect_list(F.col("_carried") * F.col("weight")), asc=False), 1, k)
-    return carried.groupBy(*PAIR, "year").agg(
-        (harmonic_sum(values) / F.lit(H1000)).alias("associationScore"),
-        F.coalesce(F.sum("yearlyEvidenceCount"), F.lit(0)).cast("long").alias("yearlyEvidenceCount"),
+    out = _rollup(_weighted(source, weights), PAIR, F.col("associationScore") * F.col("weight"), lambda n: F.lit(H1000), k)
+    return out.select(
+        *PAIR,
+        "year",
+        "associationScore",
+        "yearlyEvidenceCount",
         F.lit("overall").alias("aggregationType"),
         F.lit("None").alias("aggregationValue"),
     )
@@ -111,12 +129,13 @@ def overall_scores(source: DataFrame, weights: DataFrame, k: int = TOP_K) -> Dat
 def datatype_scores(source: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataFrame:
     """Unweighted cumulative score per pair, datatype and year, over H(n) for the n sources seen so far."""
     src = _weighted(source, weights).drop("datatypeId").withColumnRenamed("weightDatatypeId", "datatypeId")
-    carried = _carried_sources(src, PAIR + ["datatypeId"])
-    values = F.slice(F.sort_array(F.collect_list("_carried"), asc=False), 1, k)
-    n = F.count(F.lit(1)).cast("int")
-    return carried.groupBy(*PAIR, "datatypeId", "year").agg(
-        (harmonic_sum(values) / harmonic_normaliser_column(n)).alias("associationScore"),
-        F.coalesce(F.sum("yearlyEvidenceCount"), F.lit(0)).cast("long").alias("yearlyEvidenceCount"),
+    out = _rollup(src, PAIR + ["datatypeId"], F.col("associationScore"), harmonic_normaliser_column, k)
+    return out.select(
+        *PAIR,
+        "datatypeId",
+        "year",
+        "associationScore",
+        "yearlyEvidenceCount",
         F.lit("datatypeId").alias("aggregationType"),
         F.col("datatypeId").alias("aggregationValue"),
     )
