@@ -174,3 +174,103 @@ def merge_mechanism_references(mechanisms: DataFrame) -> DataFrame:
 def mechanism_references(spark: SparkSession, base: str) -> DataFrame:
     """Mechanism records differing only in references merged, with references united per source."""
     return merge_mechanism_references(tables.read(spark, base, "drug_mechanisms"))
+
+
+# ---------------------------------------------------------------- drug index
+
+
+def describe_drug(drug_type: F.Column, stage: F.Column, approved: F.Column, investigational: F.Column) -> F.Column:
+    """One sentence from a drug's type, best stage and its approved and investigational indication names.
+
+    Up to two approved indications are named (more are counted); the
+    investigational ones are counted.
+    """
+    kind = F.when(drug_type.isNull() | (drug_type == "Unknown"), F.lit("Drug")).otherwise(
+        F.concat(drug_type, F.lit(" drug"))
+    )
+    stage_text = F.lower(F.regexp_replace(stage, "_", " "))
+    n_approved = F.size(approved)
+    approved_text = (
+        F.when(n_approved == 0, F.lit(None))
+        .when(n_approved <= 2, F.concat(F.lit(" and is indicated for "), F.array_join(F.slice(approved, 1, 2), " and ")))
+        .otherwise(F.concat(F.lit(" and has "), n_approved.cast("string"), F.lit(" approved indications")))
+    )
+    n_inv = F.size(investigational)
+    inv_text = F.when(n_inv > 0, F.concat(F.lit(" and "), n_inv.cast("string"), F.lit(" investigational indication"), F.when(n_inv > 1, F.lit("s")).otherwise(F.lit(""))))
+    return F.concat(
+        kind,
+        F.lit(" with a maximum clinical stage of "),
+        F.coalesce(stage_text, F.lit("unknown")),
+        F.coalesce(approved_text, F.lit("")),
+        F.coalesce(inv_text, F.lit("")),
+        F.lit("."),
+    )
+
+
+def drug_index_from(molecules: DataFrame, reports: DataFrame, mechanisms: DataFrame, terms: DataFrame) -> DataFrame:
+    """Molecules with a clinical report or a mechanism, with best stage, indications and a description."""
+    from evidentia.plans.clinical import mechanism_pairs
+
+    idx = molecule_index_from(molecules)
+    best = best_stage_from(reports)
+    indications = drug_indications_from(distinct_reports(reports), terms).withColumnRenamed("drugId", "id")
+    with_mechanism = mechanism_pairs(mechanisms).select(F.col("drugId").alias("id")).distinct().withColumn("_mech", F.lit(True))
+    reported = best.withColumnRenamed("drugId", "id")
+    out = (
+        idx.join(reported, "id", "left")
+        .join(with_mechanism, "id", "left")
+        .join(indications, "id", "left")
+        .where(F.col("maximumClinicalStage").isNotNull() | F.col("_mech").isNotNull())
+    )
+    ind = F.coalesce("indications", F.array())
+    approved = F.array_sort(F.array_distinct(F.transform(
+        F.filter(ind, lambda i: (i["maxClinicalStage"] == "APPROVAL") & i["diseaseName"].isNotNull()), lambda i: i["diseaseName"]
+    )))
+    investigational = F.filter(ind, lambda i: i["maxClinicalStage"] != "APPROVAL")
+    stage = F.coalesce("maximumClinicalStage", F.lit("UNKNOWN"))
+    return out.select(
+        "id",
+        "name",
+        "drugType",
+        "synonyms",
+        "tradeNames",
+        "crossReferences",
+        "parentId",
+        "childChemblIds",
+        stage.alias("maximumClinicalStage"),
+        F.coalesce("_mech", F.lit(False)).alias("hasMechanismOfAction"),
+        "indications",
+        describe_drug(F.col("drugType"), stage, approved, investigational).alias("description"),
+    )
+
+
+def drug_index(spark: SparkSession, base: str) -> DataFrame:
+    """The drug index: molecules with reports or mechanisms, best stage, indications and a description."""
+    return drug_index_from(
+        tables.read(spark, base, "molecules"),
+        tables.read(spark, base, "clinical_reports"),
+        tables.read(spark, base, "drug_mechanisms"),
+        tables.read(spark, base, "disease_terms"),
+    )
+
+
+def drug_descriptions(spark: SparkSession, base: str) -> DataFrame:
+    """One generated sentence per drug of the index."""
+    return drug_index(spark, base).select("id", "description")
+
+
+def drug_mechanisms_index(spark: SparkSession, base: str) -> DataFrame:
+    """Mechanisms of action with merged references and the gene ids that exist in the gene index."""
+    merged = merge_mechanism_references(tables.read(spark, base, "drug_mechanisms"))
+    genes = tables.read(spark, base, "gene_targets").select(F.col("id").alias("targetId"))
+    keys = ["mechanismOfAction", "actionType", "targetName", "targetType", "chemblIds", "targets"]
+    keyed = merged.withColumn("_row", F.xxhash64(*[F.to_json(F.struct(*keys))]))
+    known = (
+        keyed.select("_row", F.explode("targets").alias("targetId"))
+        .join(genes, "targetId", "left_semi")
+        .groupBy("_row")
+        .agg(F.array_sort(F.collect_set("targetId")).alias("knownTargets"))
+    )
+    return keyed.join(known, "_row", "left").select(
+        *keys, "references", F.coalesce("knownTargets", F.array().cast("array<string>")).alias("knownTargets")
+    ).where(F.col("mechanismOfAction").isNotNull() & (F.size("chemblIds") > 0))
