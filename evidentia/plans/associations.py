@@ -376,13 +376,21 @@ def _materialised_propagation(spark: SparkSession, base: str, scored: DataFrame)
     return spark.read.parquet(path)
 
 
-def association_scores(spark: SparkSession, base: str, aggregations=AGGREGATIONS) -> DataFrame:
+def materialised_scored_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """Scored evidence written once to the work folder and read back, for plans that use it several times."""
+    path = work_path(spark, "scored-evidence")
+    scored_evidence(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def association_scores(
+    spark: SparkSession, base: str, aggregations=AGGREGATIONS, scored: DataFrame | None = None
+) -> DataFrame:
     """The association release: direct and indirect, by source, by datatype and overall, stacked with isDirect."""
     weights = tables.read(spark, base, "datasource_weights")
-    scored = scored_evidence(spark, base)
-    path = work_path(spark, "scored-evidence")
-    scored.select(*SOURCE_KEYS, "year", "score").write.mode("overwrite").parquet(path)
-    direct = spark.read.parquet(path)
+    direct = (scored if scored is not None else materialised_scored_evidence(spark, base)).select(
+        *SOURCE_KEYS, "year", "score"
+    )
     propagated = _materialised_propagation(spark, base, direct)
     return _stack(release_tables(direct, propagated, weights, aggregations=aggregations).values())
 

@@ -447,8 +447,12 @@ def with_year(valid: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 def scored_from_tables(
     raw: DataFrame, genes: DataFrame, terms: DataFrame, literature: DataFrame, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
-    """Valid evidence of the scored providers with its year: the input of association scoring."""
-    flagged = validate_all(raw, genes, terms, literature, SCORED_SOURCES)
+    """Valid evidence of the scored providers with its year: the input of association scoring.
+
+    Matched text passages are not part of the scoring input, so they are
+    pruned before validation instead of being shuffled through it.
+    """
+    flagged = validate_all(raw.drop("textMiningSentences"), genes, terms, literature, SCORED_SOURCES)
     valid, _ = split_valid(flagged.select(*SCORED_COLUMNS, QC))
     return with_year(valid.select(*SCORED_COLUMNS), as_of_year)
 
