@@ -357,3 +357,58 @@ def map_disease_labels(reports: DataFrame, terms: DataFrame) -> DataFrame:
 def map_report_disease_labels(spark: SparkSession, base: str) -> DataFrame:
     """Clinical report disease labels and ids mapped to disease terms by normalised name and by id."""
     return map_disease_labels(distinct_reports(_reports(spark, base)), _terms(spark, base))
+
+
+def map_report_entities(reports: DataFrame, molecules: DataFrame, terms: DataFrame) -> DataFrame:
+    """Fill missing drug and disease ids inside reports from names.
+
+    A drug without an id takes the molecule whose lower-cased name equals the
+    lower-cased label; a disease without an id takes the live term whose
+    normalised label or synonym equals the normalised label, when that name
+    names exactly one term. Ids already present are kept.
+    """
+    from evidentia.functions.columns import normalise_label
+    from evidentia.plans.molecules import drug_name_lookup
+    from evidentia.plans.ontology import label_lookup
+
+    drugs = drug_name_lookup(molecules)
+    names = label_lookup(terms).where(F.col("nameCount") == 1).select("name", F.col("diseaseId").alias("_did"))
+    items = reports.select("id", F.posexplode("drugs").alias("_pos", "d"))
+    mapped_drugs = (
+        items.join(drugs, F.lower(F.col("d.drugFromSource")) == drugs["name"], "left")
+        .groupBy("id")
+        .agg(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("_pos", F.struct(
+                    F.col("d.drugFromSource").alias("drugFromSource"),
+                    F.coalesce(F.col("d.drugId"), drugs["drugId"]).alias("drugId"),
+                ).alias("v")))),
+                lambda x: x["v"],
+            ).alias("_drugs")
+        )
+    )
+    ditems = reports.select("id", F.posexplode("diseases").alias("_pos", "d"))
+    mapped_diseases = (
+        ditems.join(names, normalise_label(F.col("d.diseaseFromSource")) == names["name"], "left")
+        .groupBy("id")
+        .agg(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("_pos", F.struct(
+                    F.col("d.diseaseFromSource").alias("diseaseFromSource"),
+                    F.coalesce(F.col("d.diseaseId"), F.col("_did")).alias("diseaseId"),
+                ).alias("v")))),
+                lambda x: x["v"],
+            ).alias("_diseases")
+        )
+    )
+    out = reports.join(mapped_drugs, "id", "left").join(mapped_diseases, "id", "left")
+    return out.withColumn("drugs", F.when(F.col("drugs").isNull(), F.col("drugs")).otherwise(F.coalesce("_drugs", "drugs"))).withColumn(
+        "diseases", F.when(F.col("diseases").isNull(), F.col("diseases")).otherwise(F.coalesce("_diseases", "diseases"))
+    ).drop("_drugs", "_diseases")
+
+
+def clinical_report_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """One curated report table from the report feeds, with drug and disease names mapped to ids."""
+    reports = distinct_reports(_reports(spark, base))
+    mapped = map_report_entities(reports, tables.read(spark, base, "molecules"), _terms(spark, base))
+    return curate_reports(mapped, _terms(spark, base)).select(*QC_COLUMNS)

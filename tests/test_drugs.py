@@ -26,3 +26,21 @@ def test_description_names_at_most_two_approved_indications(spark, small_base):
     for r in molecules.drug_descriptions(spark, small_base).collect():
         assert r.description.endswith(".")
         assert r.description.count(" and is indicated for ") <= 1
+
+
+def test_ingest_only_fills_missing_ids(spark, small_base):
+    from evidentia.plans.clinical import map_report_entities
+
+    reports = tables.read(spark, small_base, "clinical_reports").dropDuplicates(["id"])
+    mapped = map_report_entities(reports, tables.read(spark, small_base, "molecules"), tables.read(spark, small_base, "disease_terms"))
+    before = {r.id: r for r in reports.collect()}
+    for r in mapped.collect():
+        b = before[r.id]
+        assert (r.drugs is None) == (b.drugs is None)
+        for old, new in zip(b.drugs or [], r.drugs or []):
+            assert old.drugFromSource == new.drugFromSource
+            if old.drugId is not None:
+                assert new.drugId == old.drugId
+        for old, new in zip(b.diseases or [], r.diseases or []):
+            if old.diseaseId is not None:
+                assert new.diseaseId == old.diseaseId
