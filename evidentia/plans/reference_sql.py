@@ -975,3 +975,128 @@ REFERENCE_SQL.update(
         "propagated_evidence": PROPAGATED_EVIDENCE,
     }
 )
+
+# ---------------------------------------------------------------- the association release
+
+import re as _re
+
+_SCORE_CTES = ["pos", "gy", "gdt", "cum", "ss", "src", "ov_latest", "ov_ranked", "ov_counts", "ov", "hn",
+               "dt_latest", "dt_ranked", "dt_counts", "dt"]
+
+
+def _prefixed(sql: str, prefix: str, names) -> str:
+    """Rename the listed CTEs of a fragment so it can appear twice in one query."""
+    for n in sorted(names, key=len, reverse=True):
+        sql = _re.sub(rf"(?<![\w.]){n}(?=[\s,.)])", prefix + n, sql)
+    return sql
+
+
+def _collate(prefix: str, rows: str) -> str:
+    """Collated associations of a yearly table (CTE ``rows``) as CTE ``{prefix}out``."""
+    p = prefix
+    return f"""{p}firsts AS (SELECT targetId, diseaseId, min(year) AS f FROM {rows} GROUP BY ALL),
+{p}keys AS (SELECT DISTINCT targetId, diseaseId, aggregationType, aggregationValue FROM {rows}),
+{p}spine AS (
+  SELECT k.targetId, k.diseaseId, k.aggregationType, k.aggregationValue, s.year
+  FROM {p}keys k JOIN {p}firsts f USING (targetId, diseaseId), generate_series(f.f - 5, 2027) AS s(year)),
+{p}filled AS (
+  SELECT sp.targetId, sp.diseaseId, sp.aggregationType, sp.aggregationValue, sp.year,
+         coalesce(arg_max(o.associationScore, o.year), 0) AS score,
+         any_value(CASE WHEN o.year = sp.year THEN o.yearlyEvidenceCount END) AS cnt
+  FROM {p}spine sp LEFT JOIN {rows} o ON o.targetId = sp.targetId AND o.diseaseId = sp.diseaseId
+    AND o.aggregationType = sp.aggregationType AND o.aggregationValue IS NOT DISTINCT FROM sp.aggregationValue
+    AND o.year <= sp.year
+  GROUP BY ALL),
+{p}delta AS (
+  SELECT *, score - coalesce(lag(score) OVER (PARTITION BY targetId, diseaseId, aggregationType, aggregationValue
+                                              ORDER BY year), score) AS d
+  FROM {p}filled),
+{p}nov AS (
+  SELECT a.targetId, a.diseaseId, a.aggregationType, a.aggregationValue, a.year, a.score, a.cnt,
+         max(b.d / (1 + exp(2 * ((a.year - b.year) - 3)))) AS novelty
+  FROM {p}delta a JOIN {p}delta b ON b.targetId = a.targetId AND b.diseaseId = a.diseaseId
+    AND b.aggregationType = a.aggregationType AND b.aggregationValue IS NOT DISTINCT FROM a.aggregationValue
+    AND b.year BETWEEN a.year - 10 AND a.year
+  GROUP BY ALL),
+{p}out AS (
+  SELECT diseaseId, targetId, aggregationType, aggregationValue,
+         max(CASE WHEN year = 2027 THEN score END) AS associationScore,
+         sum(cnt) AS evidenceCount,
+         max(CASE WHEN year = 2026 THEN novelty END) AS currentNovelty,
+         list({{'year': CASE WHEN year = 2027 THEN NULL ELSE year END, 'associationScore': score,
+                'novelty': CASE WHEN year = 2027 THEN NULL ELSE novelty END, 'yearlyEvidenceCount': cnt}}
+              ORDER BY year) AS timeseries
+  FROM {p}nov GROUP BY ALL)"""
+
+
+def _tables(prefix: str, evidence: str, aggregations) -> str:
+    """Source scores and roll-ups of one evidence CTE, then collated tables ``{prefix}<agg>out``."""
+    scores = _prefixed(SOURCE_SCORES.format(src=evidence), prefix, _SCORE_CTES)
+    parts = [scores]
+    yearly = {
+        "datasourceId": f"SELECT targetId, diseaseId, 'datasourceId' AS aggregationType, datasourceId AS aggregationValue, year, associationScore, yearlyEvidenceCount FROM {prefix}ss",
+        "datatypeId": f"SELECT targetId, diseaseId, 'datatypeId' AS aggregationType, datatypeId AS aggregationValue, year, associationScore, yearlyEvidenceCount FROM {prefix}dt",
+        "overall": f"SELECT targetId, diseaseId, 'overall' AS aggregationType, 'None' AS aggregationValue, year, associationScore, yearlyEvidenceCount FROM {prefix}ov",
+    }
+    for agg in aggregations:
+        p = f"{prefix}{agg.lower()}_"
+        parts.append(f"{p}rows AS ({yearly[agg]})")
+        parts.append(_collate(p, f"{p}rows"))
+    return ",\n".join(parts)
+
+
+PROPAGATED_ROWS = """raw_edges AS (
+  SELECT regexp_extract(sub, '[^/]*$') AS sub, pred, regexp_extract(obj, '[^/]*$') AS obj FROM disease_edges),
+remapped AS (
+  SELECT DISTINCT coalesce(a.rid, e.sub) AS sub, e.pred, coalesce(b.rid, e.obj) AS obj
+  FROM raw_edges e LEFT JOIN rep a ON a.sid = e.sub LEFT JOIN rep b ON b.sid = e.obj
+  WHERE coalesce(a.rid, e.sub) IS DISTINCT FROM coalesce(b.rid, e.obj)),
+isa AS (
+  SELECT DISTINCT sub AS child, obj AS parent FROM remapped
+  WHERE pred = 'is_a' AND sub IN (SELECT sid FROM live) AND obj IN (SELECT sid FROM live)),
+reach(id, ancestor) AS (
+  SELECT child, parent FROM isa
+  UNION
+  SELECT r.id, i.parent FROM reach r JOIN isa i ON i.child = r.ancestor),
+closure AS (SELECT DISTINCT id, ancestor FROM reach WHERE id <> ancestor),
+expansion AS (SELECT sid AS id, sid AS term FROM live UNION ALL SELECT id, ancestor FROM closure),
+prop_rows AS (
+  SELECT s.datasourceId, s.datatypeId, s.targetId,
+         CASE WHEN w.toPropagate = false THEN s.diseaseId ELSE e.term END AS diseaseId, s.score, s.year
+  FROM scored_rows s LEFT JOIN datasource_weights w USING (datasourceId)
+  LEFT JOIN expansion e ON e.id = s.diseaseId AND coalesce(w.toPropagate, true)
+  WHERE w.toPropagate = false OR e.term IS NOT NULL)"""
+
+_ALL = ("datasourceId", "datatypeId", "overall")
+
+ASSOCIATION_SCORES = f"""
+WITH RECURSIVE {SCORED},
+{PROPAGATED_ROWS},
+{_tables("d_", "scored_rows", _ALL)},
+{_tables("i_", "prop_rows", _ALL)}
+""" + "\nUNION ALL\n".join(
+    f"SELECT {flag} AS isDirect, diseaseId, targetId, aggregationType, aggregationValue, associationScore, "
+    f"evidenceCount, currentNovelty, timeseries FROM {p}{agg.lower()}_out"
+    for flag, p in (("true", "d_"), ("false", "i_"))
+    for agg in _ALL
+)
+
+EVIDENCE_SEARCH_VIEW = f"""
+WITH RECURSIVE {SCORED},
+{PROPAGATED_ROWS},
+{_tables("d_", "scored_rows", ("overall",))},
+{_tables("i_", "prop_rows", ("overall",))},
+names AS (SELECT DISTINCT ON (sid) regexp_extract(id, '[^/]*$') AS sid, lbl FROM disease_terms ORDER BY sid)
+SELECT s.id AS rowId, s.diseaseId, s.targetId, s.datasourceId, s.datatypeId, s.score AS rowScore,
+       CASE WHEN n.lbl IS NOT NULL THEN s.diseaseId || ' ' || n.lbl END AS diseaseData,
+       CASE WHEN g.approvedName IS NOT NULL AND g.approvedSymbol IS NOT NULL
+            THEN g.id || ' ' || g.approvedName || ' ' || g.approvedSymbol END AS targetData,
+       dn.currentNovelty AS noveltyDirect, inn.currentNovelty AS noveltyIndirect
+FROM scored_rows s
+LEFT JOIN names n ON n.sid = s.diseaseId
+LEFT JOIN gene_targets g ON g.id = s.targetId
+LEFT JOIN d_overall_out dn ON dn.diseaseId = s.diseaseId AND dn.targetId = s.targetId
+LEFT JOIN i_overall_out inn ON inn.diseaseId = s.diseaseId AND inn.targetId = s.targetId
+"""
+
+REFERENCE_SQL.update({"association_scores": ASSOCIATION_SCORES, "evidence_search_view": EVIDENCE_SEARCH_VIEW})
