@@ -332,3 +332,34 @@ def index_from(terms: DataFrame, edges: DataFrame) -> DataFrame:
 def disease_index(spark: SparkSession, base: str) -> DataFrame:
     """The disease index: live terms with names, synonyms, cross-references, hierarchy, areas and obsolete ids."""
     return index_from(tables.read(spark, base, "disease_terms"), tables.read(spark, base, "disease_edges"))
+
+
+def phenotype_index_from(terms: DataFrame, edges: DataFrame, prefix: str | None = "HP_") -> DataFrame:
+    """Live terms (of a prefix) with name, namespace, direct parents and obsolete ids.
+
+    Obsolete ids are the term's ``hasAlternativeId`` property values. Missing
+    lists stay null rather than empty.
+    """
+    live = live_terms(terms)
+    if prefix:
+        live = live.where(F.col("id").startswith(prefix))
+    props = F.coalesce(F.col("meta.basicPropertyValues"), F.array())
+
+    def values(suffix: str) -> F.Column:
+        return F.transform(F.filter(props, lambda p: p["pred"].endswith(suffix)), lambda p: short_id(p["val"]))
+
+    alt = values("hasAlternativeId")
+    namespace = F.get(values("hasOBONamespace"), 0)
+    e = live_edges(terms, edges)
+    parents = e.groupBy(F.col("child").alias("id")).agg(_sorted_set("parent").alias("parents"))
+    return live.select(
+        "id",
+        F.col("lbl").alias("name"),
+        namespace.alias("namespace"),
+        F.when(F.size(alt) > 0, F.array_sort(F.array_distinct(alt))).alias("obsoleteTerms"),
+    ).join(parents, "id", "left")
+
+
+def phenotype_index(spark: SparkSession, base: str) -> DataFrame:
+    """Human phenotype terms of the ontology tables with parents and obsolete ids."""
+    return phenotype_index_from(tables.read(spark, base, "disease_terms"), tables.read(spark, base, "disease_edges"))
