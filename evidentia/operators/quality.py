@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,22 +42,26 @@ def flag_duplicates(
 ) -> DataFrame:
     """Flag all rows but one per ``key`` with ``flag``.
 
-    The survivor is the first row in ``preference`` order, then in the order of
-    the row's scalar columns (by column name, nulls first), then of a hash of
-    the whole row, so the result does not depend on partitioning or retries.
-    Exact copies are first collapsed into one row with a copy count by a
-    partially aggregated ``groupBy``, so a key holding a large share of copies
-    never lands whole in one sort; the copies are re-expanded after ranking.
+    ``preference`` lists ascending sort keys (negate or null-test a column to
+    prefer large values or non-null ones). The survivor is the first row by
+    those keys, then by the row's scalar columns (by column name, nulls
+    first), then by a hash of the whole row, so the result does not depend on
+    partitioning or retries.
+
+    No step sorts a key's rows in one task: exact copies are collapsed into
+    one row with a copy count, each key's survivor is the ``min`` of an
+    ordering struct (both partially aggregated before the shuffle), and the
+    survivor is joined back; a key holding a large share of the rows is a
+    skewed join key on one side only, which adaptive execution splits. The
+    copies are re-expanded afterwards.
     """
     cols = df.columns
     scalars = sorted(f.name for f in df.schema.fields if f.name != key and not isinstance(f.dataType, COMPLEX))
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    order = (
-        list(preference)
-        + [F.col(c).asc_nulls_first() for c in scalars]
-        + [F.xxhash64(*[F.col(c) for c in cols if c != key])]
-    )
-    ranked = collapsed.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    expanded = ranked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    survivor = (F.col("_rank") == 1) & (F.col("_copy") == 1)
+    order = list(preference) + [F.col(c) for c in scalars] + [F.xxhash64(*[F.col(c) for c in cols if c != key])]
+    ranked = collapsed.withColumn("_order", F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)]))
+    best = ranked.groupBy(key).agg(F.min("_order").alias("_best"))
+    joined = ranked.join(best, key)
+    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    survivor = F.col("_order").eqNullSafe(F.col("_best")) & (F.col("_copy") == 1)
     return expanded.withColumn(qc, add_flag(qc, ~survivor, flag)).select(*cols)

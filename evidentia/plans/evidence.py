@@ -277,9 +277,11 @@ def validate_evidence(
         ev = ev.withColumn("variantId", shorten_variant_id("variantId"))
     ev = ev.drop("biotype", "targetRole")
     preference = [
-        F.size(F.filter(QC, lambda f: f != DUPLICATED)).asc(),
-        F.col("score").desc_nulls_last(),
-        F.col("evidenceDate").asc_nulls_last(),
+        F.size(F.filter(QC, lambda f: f != DUPLICATED)),
+        F.col("score").isNull(),
+        -F.col("score"),
+        F.col("evidenceDate").isNull(),
+        F.col("evidenceDate"),
     ]
     return flag_duplicates(ev, "id", preference)
 
