@@ -1100,3 +1100,13 @@ LEFT JOIN i_overall_out inn ON inn.diseaseId = s.diseaseId AND inn.targetId = s.
 """
 
 REFERENCE_SQL.update({"association_scores": ASSOCIATION_SCORES, "evidence_search_view": EVIDENCE_SEARCH_VIEW})
+
+ASSOCIATION_TIMESERIES_VIEW = f"""
+SELECT a.diseaseId, a.targetId, a.aggregationType, a.aggregationValue, u.e.year, u.e.associationScore, u.e.novelty,
+       u.e.yearlyEvidenceCount, a.isDirect,
+       a.targetId || '_' || a.diseaseId || '_' || CASE WHEN a.isDirect THEN 'true' ELSE 'false' END AS partitionKey
+FROM ({ASSOCIATION_SCORES}) a, unnest(a.timeseries) AS u(e)
+WHERE a.aggregationType IN ('overall', 'datasourceId')
+"""
+
+REFERENCE_SQL["association_timeseries_view"] = ASSOCIATION_TIMESERIES_VIEW
