@@ -266,18 +266,37 @@ def source_harmonic_sums(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def harmonic_prefix(n: F.Column) -> F.Column:
+    """H(n) = sum of 1 / i^2 for i = 1..n, for any n >= 0.
+
+    Small n are summed exactly; for n >= 10 the value is pi^2 / 6 minus the
+    asymptotic series of the trigamma function at n + 1, accurate to about
+    1e-13, so no array of n terms is ever built.
+    """
+    x = (n + 1).cast("double")
+    trigamma = (
+        1 / x + 1 / (2 * x * x) + 1 / (6 * F.pow(x, 3)) - 1 / (30 * F.pow(x, 5)) + 1 / (42 * F.pow(x, 7)) - 1 / (30 * F.pow(x, 9))
+    )
+    small = F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1)).cast("int")), F.lit(0.0), lambda acc, i: acc + F.lit(1.0) / (i * i))
+    return F.when(n <= 0, F.lit(0.0)).when(n < 10, small).otherwise(F.lit(3.141592653589793**2 / 6) - trigamma)
+
+
 def uncapped_pair_harmonic_sums(spark: SparkSession, base: str) -> DataFrame:
     """Normalised rank-discounted sum of all scores per gene and disease, without the 50 cap.
 
-    Ranks come from a window so no group is collected into one array; the
-    terms are summed by a partially aggregated ``groupBy``.
+    Equal scores are interchangeable, so they collapse into one row with a
+    count in a partial aggregate; a block of m equal scores after G greater
+    ones weighs H(G + m) - H(G). Only distinct scores are ranked per pair,
+    and no group is collected into an array.
     """
     scored = scored_evidence(spark, base).where(F.col("score").isNotNull())
-    w = Window.partitionBy(*PAIR).orderBy(F.col("score").desc())
-    ranked = scored.withColumn("_rank", F.row_number().over(w))
+    blocks = scored.groupBy(*PAIR, "score").agg(F.count(F.lit(1)).alias("_m"))
+    w = Window.partitionBy(*PAIR).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = blocks.withColumn("_g", F.coalesce(F.sum("_m").over(w), F.lit(0)))
+    weight = harmonic_prefix(F.col("_g") + F.col("_m")) - harmonic_prefix(F.col("_g"))
     return ranked.groupBy(*PAIR).agg(
-        (F.sum(F.col("score") / (F.col("_rank") * F.col("_rank"))) / F.lit(H1000)).alias("score"),
-        F.count(F.lit(1)).alias("scoreCount"),
+        (F.sum(F.col("score") * weight) / F.lit(H1000)).alias("score"),
+        F.sum("_m").alias("scoreCount"),
     )
 
 

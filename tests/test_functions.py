@@ -102,3 +102,13 @@ def test_novelty_decay_matches_formula(spark):
     assert out.associationScore == 0.99 and out.evidenceCount == 3
     assert out.currentNovelty == 0.0
     assert not math.isnan(out.associationScore)
+
+
+def test_harmonic_prefix_matches_direct_sums(spark):
+    from evidentia.plans.associations import harmonic_prefix
+
+    ns = [0, 1, 2, 9, 10, 11, 50, 1000, 123456]
+    df = spark.createDataFrame([(n,) for n in ns], "n int")
+    got = {r.n: r.h for r in df.select("n", harmonic_prefix(F.col("n")).alias("h")).collect()}
+    for n in ns:
+        assert got[n] == pytest.approx(sum(1.0 / (i * i) for i in range(1, n + 1)), abs=1e-12)
