@@ -231,7 +231,7 @@ def decode_column(ids: str, vocabulary: Vocabulary) -> Column:
     bodies[first : first + 256] = [bytes([b]) for b in range(256)]
 
     @F.arrow_udf("string")
-    def decode(column: pa.ListArray) -> pa.Array:
+    def decode(column: pa.Array) -> pa.Array:
         return pa.array([b"".join([bodies[i] for i in row]).decode("utf-8", "replace")[1:] for row in column.to_pylist()], pa.string())
 
     return decode(ids)
