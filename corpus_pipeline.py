@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evidentia.llm import mixing, pieces, quality, suffix_dedup
+from evidentia.llm import jaccard_join, mixing, pieces, quality, suffix_dedup
 from evidentia.session import work_path
 
 
@@ -20,6 +20,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).filter("quality_score >= 0.3").select(*docs.columns)
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: the one that names the group.
+
+    Of rows with that id, one stays.
+    """
+    groups = jaccard_join.near_duplicate_groups(docs).filter("doc_id = component_id or component_id is null")
+    return docs.join(groups.select("doc_id").distinct(), docs["doc_id"].eqNullSafe(groups["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes that recur; those with nothing left go."""
     cut = suffix_dedup.remove_repeated_bytes(docs)
@@ -39,6 +48,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality classifier", keep_good),
+    ("n-gram Jaccard join", keep_one_of_each_group),
     ("suffix-array dedup", cut_repeats),
     ("source mixing", mix_sources),
     ("piece encoding", encode),

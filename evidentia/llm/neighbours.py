@@ -11,7 +11,7 @@ neither cut the graph apart nor gather in one shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,86 +24,87 @@ QUERY_ROWS = 500
 INSERT_ROWS = 250
 
 
-def _distances(points: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Squared distances of each query to its row of nodes; node -1 is infinitely far."""
-    gap = points[nodes] - queries[:, None, :]
-    out = np.einsum("qnd,qnd->qn", gap, gap)
-    out[nodes < 0] = np.inf
-    return out
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
+def beam_search(measure: Measure, n_queries: int, graph: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+    """The best ``beam`` nodes that greedy search finds for each query, nearest first; -1 pads.
 
-def beam_search(points: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """(nodes, squared distances) of the best ``beam`` nodes that greedy search finds for each query; -1 pads."""
-    q = len(queries)
-    row = np.arange(q)
-    seen = np.zeros((q, len(points) + 1), bool)  # the last column takes the padding
-    nodes = np.full((q, beam), -1)
+    ``measure(queries, nodes)`` gives the squared distances of some queries to a row of nodes each.
+    """
+    row = np.arange(n_queries)
+    seen = np.zeros((n_queries, len(graph)), bool)  # the last column takes the padding
+    nodes = np.full((n_queries, beam), -1)
     start = entries[:beam]
     nodes[:, : len(start)] = start
     seen[:, start] = True
-    far = _distances(points, queries, nodes)
+    far = np.where(nodes < 0, np.inf, measure(row, nodes))
     open_ = nodes >= 0
     while True:
         rank = np.where(open_, far, np.inf)
         best = rank.argmin(1)
-        live = np.isfinite(rank[row, best])
-        if not live.any():
-            order = np.argsort(far, axis=1, kind="stable")
-            return np.take_along_axis(nodes, order, 1), np.take_along_axis(far, order, 1)
-        at = row[live]
-        open_[at, best[live]] = False
-        found = graph[nodes[at, best[live]]]
+        at = np.flatnonzero(np.isfinite(rank[row, best]))
+        if not len(at):
+            return np.take_along_axis(nodes, np.argsort(far, axis=1, kind="stable"), 1)
+        open_[at, best[at]] = False
+        found = graph[nodes[at, best[at]]]
         found = np.where(seen[at[:, None], found], -1, found)
         seen[at[:, None], found] = True
         all_nodes = np.concatenate((nodes[at], found), axis=1)
-        all_far = np.concatenate((far[at], _distances(points, queries[at], found)), axis=1)
+        all_far = np.concatenate((far[at], np.where(found < 0, np.inf, measure(at, found))), axis=1)
         all_open = np.concatenate((open_[at], found >= 0), axis=1)
         keep = np.argpartition(all_far, beam - 1, axis=1)[:, :beam]
         nodes[at], far[at], open_[at] = (np.take_along_axis(x, keep, 1) for x in (all_nodes, all_far, all_open))
 
 
-def robust_prune(points: np.ndarray, own: np.ndarray, nodes: np.ndarray, relax: float = 1.2) -> np.ndarray:
-    """At most DEGREE diverse neighbours for each of the nodes ``own`` among its row of candidates."""
-    nodes = np.where(nodes == own[:, None], -1, nodes)
-    far = _distances(points, points[own], nodes)
+def robust_prune(table: np.ndarray, own: np.ndarray, nodes: np.ndarray, relax: float = 1.2) -> np.ndarray:
+    """At most DEGREE diverse neighbours for each of the nodes ``own`` among its row of candidates.
+
+    ``table`` holds the squared distances between the shard's nodes.
+    """
+    far = np.where((nodes < 0) | (nodes == own[:, None]), np.inf, table[own[:, None], nodes])
     row, out = np.arange(len(own)), np.full((len(own), DEGREE), -1)
     for k in range(DEGREE):
         best = far.argmin(1)
         live = np.isfinite(far[row, best])
         if not live.any():
             break
-        out[live, k] = nodes[row, best][live]
-        between = _distances(points, points[nodes[row, best]], nodes)
-        far[(relax**2 * between <= far) & live[:, None]] = np.inf
+        chosen = nodes[row, best]
+        out[live, k] = chosen[live]
+        far[relax**2 * table[chosen[:, None], nodes] <= far] = np.inf
         far[row, best] = np.inf
     return out
 
 
-def build_graph(points: np.ndarray, beam: int = 64) -> tuple[np.ndarray, np.ndarray]:
+def build_graph(points: np.ndarray, beam: int = 48) -> tuple[np.ndarray, np.ndarray]:
     """(graph, entries): neighbours of each node, padded with -1, and where searches start."""
     n = len(points)
+    norm = np.einsum("nd,nd->n", points, points)
+    table = np.maximum(0, norm[:, None] + norm - 2 * points @ points.T)
     order = np.random.default_rng(7).permutation(n)
     graph = np.full((n + 1, DEGREE), -1)
     entries = order[: min(n, 16)]
     for start in range(0, n, INSERT_ROWS):
         own = order[start : start + INSERT_ROWS]
-        peers = np.broadcast_to(own, (len(own), len(own)))
-        near = beam_search(points, graph, entries, points[own], beam)[0] if start else peers
-        if start:  # nodes of one block don't see each other in the graph yet
-            near = np.concatenate((near, peers), axis=1)
-        graph[own] = robust_prune(points, own, near)
-        # every edge also leads back, pruned again where a node has too many
+        near = np.broadcast_to(own, (len(own), len(own)))  # nodes of one block don't see each other in the graph yet
+        if start:
+            found = beam_search(lambda q, nodes, own=own: table[own[q][:, None], nodes], len(own), graph, entries, beam)
+            near = np.concatenate((found, near), axis=1)
+        graph[own] = robust_prune(table, own, near)
+        # every edge also leads back; a node with too many is pruned again
         source, target = np.repeat(own, DEGREE), graph[own].ravel()
         source, target = source[target >= 0], target[target >= 0]
         by_target = np.argsort(target, kind="stable")
         source, target = source[by_target], target[by_target]
         node, first, times = np.unique(target, return_index=True, return_counts=True)
-        back = np.full((len(node), times.max(initial=0)), -1)
+        back = np.full((len(node), max(DEGREE, times.max(initial=0))), -1)
         back[np.repeat(np.arange(len(node)), times), np.arange(len(target)) - np.repeat(first, times)] = source
-        merged = np.concatenate((graph[node], back), axis=1)
-        merged.sort(axis=1)
+        merged = np.sort(np.concatenate((graph[node], back), axis=1), axis=1)
         merged[:, 1:][merged[:, 1:] == merged[:, :-1]] = -1
-        graph[node] = robust_prune(points, node, merged)
+        merged = -np.sort(-merged, axis=1)
+        full = merged[:, DEGREE] >= 0
+        graph[node[~full]] = merged[~full, :DEGREE]
+        graph[node[full]] = robust_prune(table, node[full], merged[full])
     return graph, entries
 
 
@@ -159,9 +160,13 @@ def nearest(base: DataFrame, queries: DataFrame, k: int = 10, beam: int = 96) ->
                 ids = np.frombuffer(row.ids, np.int64).reshape(-1, k + 1)
                 wanted = np.array([list(v) for v in row.wanted], np.float64)
                 own = np.array(row.asked)
-                found, _ = beam_search(
-                    vectors.astype(np.float32), graph, np.frombuffer(row.entries, np.int32), wanted.astype(np.float32), beam
-                )
+                points, asked = vectors.astype(np.float32), wanted.astype(np.float32)
+
+                def measure(q: np.ndarray, nodes: np.ndarray, points=points, asked=asked) -> np.ndarray:
+                    gap = points[nodes] - asked[q][:, None, :]
+                    return np.einsum("qnd,qnd->qn", gap, gap)
+
+                found = beam_search(measure, len(own), graph, np.frombuffer(row.entries, np.int32), beam)
                 found = found[:, : 2 * k + 2]
                 gap = vectors[found] - wanted[:, None, :]
                 far = np.where(found < 0, np.inf, np.sqrt((gap * gap).sum(2)))

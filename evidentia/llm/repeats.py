@@ -22,12 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evidentia.llm.arrays import Tokens, cut_out, spread, text_slices
+from evidentia.llm.bitfilter import bit_filter, may_hold
 
-FILTER_BITS = 27
 BLOCK_BYTES = 2 << 20
 KNOWN_LIMIT = 1 << 20
 
@@ -69,8 +70,8 @@ def minimiser_runs(tokens: Tokens, window: int, gram: int) -> tuple[np.ndarray,
     return starts[at], np.diff(np.append(at, len(starts))), grams[low[at] & ((np.uint64(1) << bits) - np.uint64(1))]
 
 
-def _repeated_minimisers(texts: DataFrame, tokenize: Tokenizer, window: int, gram: int) -> np.ndarray:
-    """Bit map over the low bits of the minimisers that occur more than once."""
+def _repeated_minimisers(texts: DataFrame, tokenize: Tokenizer, window: int, gram: int) -> Broadcast:
+    """Filter over the minimisers that occur more than once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,21 +79,8 @@ def _repeated_minimisers(texts: DataFrame, tokenize: Tokenizer, window: int, gra
                 value, times = np.unique(minimiser_runs(tokenize(data, offsets), window, gram)[2], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(np.minimum(times, 2))], ["bucket", "times"])
 
-    slot = F.col("bucket").bitwiseAND((1 << FILTER_BITS) - 1) + 1
-    rows = (
-        texts.select("text")
-        .mapInArrow(count, "bucket long, times long")
-        .groupBy("bucket")
-        .agg(F.sum("times").alias("times"))
-        .filter("times > 1")
-        .groupBy(F.bitmap_bucket_number(slot).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for part, body in rows:
-        bits[(part - 1) * len(body) : part * len(body)] = np.frombuffer(body, np.uint8)
-    return bits
+    counts = texts.select("text").mapInArrow(count, "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times"))
+    return bit_filter(counts.filter("times > 1"), "bucket")
 
 
 def repeated_spans(texts: DataFrame, tokenize: Tokenizer, resolve: Resolver, window: int, gram: int) -> DataFrame:
@@ -100,7 +88,7 @@ def repeated_spans(texts: DataFrame, tokenize: Tokenizer, resolve: Resolver, win
 
     ``texts`` has a column ``text``. ``spans`` is an array of structs (lo, hi).
     """
-    bits = texts.sparkSession.sparkContext.broadcast(_repeated_minimisers(texts, tokenize, window, gram))
+    bits = _repeated_minimisers(texts, tokenize, window, gram)
     names = ["bucket", "key", "start", "windows", "known", "packed"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +97,7 @@ def repeated_spans(texts: DataFrame, tokenize: Tokenizer, resolve: Resolver, win
             for row, data, offsets in text_slices(batch.column(0)):
                 tokens = tokenize(data, offsets)
                 start, size, bucket = minimiser_runs(tokens, window, gram)
-                slot = bucket & np.uint64((1 << FILTER_BITS) - 1)
-                open_ = (bits.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                open_ = may_hold(bits, bucket)
                 start, size, bucket = start[open_], size[open_], bucket[open_]
                 stop = start + size + window - 1
                 prints = tokens.prints(start, stop)
