@@ -128,3 +128,12 @@ def cut_out(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
     ends = np.concatenate(([0], np.cumsum(size))).astype(np.int64)
     body = data[start[group] + place]
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(body)]).cast(pa.binary())
+
+
+def order_within(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Order by group, then value. Few groups sort faster as short numbers."""
+    order = np.argsort(values)
+    group = group[order]
+    if not len(group) or group.max() < 1 << 16:
+        group = group.astype(np.uint16)
+    return order[np.argsort(group, kind="stable")]

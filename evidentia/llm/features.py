@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from evidentia.llm.arrays import Tokens, byte_tokens, word_bounds, word_tokens
+from evidentia.llm.arrays import Tokens, byte_tokens, order_within, word_bounds, word_tokens
 
 _CLASSES = {
     "digits": range(0x30, 0x3A),
@@ -38,7 +38,7 @@ def _sums(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
 def distinct_counts(prints: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Number of distinct fingerprints in each text."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    order = np.lexsort((prints, text))
+    order = order_within(text, prints)
     new = np.ones(len(prints), bool)
     new[1:] = (np.diff(prints[order]) != 0) | (np.diff(text[order]) != 0)
     return np.bincount(text[order][new], minlength=len(first) - 1)

@@ -21,17 +21,17 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evidentia.llm.arrays import Tokens, mix, spread, text_slices, word_tokens
+from evidentia.llm.arrays import Tokens, mix, order_within, spread, text_slices, word_tokens
 from evidentia.llm.bitfilter import bit_filter, may_hold
 from evidentia.llm.components import components
 from evidentia.llm.features import LOWER
 
 WORDS = 5
 HEAVY = 16
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 
 
 def _deletions(size: int) -> int:
@@ -61,7 +61,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     text, place = spread(np.where(n > 0, n - length + 1, 0))
     start = words.first[text] + place
     prints = words.prints(start, start + length[text])
-    order = np.lexsort((prints, text))
+    order = order_within(text, prints)
     text, prints = text[order], prints[order]
     new = np.ones(len(text), bool)
     new[1:] = (np.diff(text) != 0) | (np.diff(prints) != 0)
@@ -118,27 +118,26 @@ def _frequencies(docs: DataFrame) -> DataFrame:
     return dealt.mapInArrow(count, "member long, heavy boolean")
 
 
-def _subset_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) among sets up to the boundary: a shared subset large enough for both."""
+def _subset_links(small: DataFrame) -> DataFrame:
+    """Links (a, b) among sets up to the boundary: a shared subset large enough for both.
+
+    ``small`` has the sets as node and members, packed.
+    """
 
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members, group, node, sizes in _distinct_sets(batches):
-            keys, owners, kept = [], [], []
-            mixed = mix(members)
-            first = np.searchsorted(group, np.arange(len(sizes)))
+        for batch in batches:
+            node, bodies = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            sizes = np.array([len(x) // 8 for x in bodies], np.int32)
             for size in range(1, BOUNDARY + 1):
                 at = np.flatnonzero(sizes == size)
-                rows = mixed[first[at][:, None] + np.arange(size)]
-                for gone in range(_deletions(size) + 1):
-                    for left in combinations(range(size), size - gone):
-                        keys.append(mix(rows[:, left].sum(1, dtype=np.uint64)).view(np.int64))
-                        owners.append(at)
-                        kept.append(np.full(len(at), size - gone, np.int32))
-            owner = np.concatenate(owners)
-            columns = [np.concatenate(keys), np.concatenate(kept), node[owner], sizes[owner].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["subset", "kept", "node", "size"])
-
-    rows = docs.select("text").mapInArrow(subsets, "subset long, kept int, node long, size int")
+                rows = mix(np.frombuffer(b"".join(bodies[i] for i in at), np.uint64).reshape(-1, size))
+                for kept in range(size - _deletions(size), size + 1):
+                    for left in combinations(range(size), kept):
+                        subset = mix(rows[:, left].sum(1, dtype=np.uint64)).view(np.int64)
+                        columns = [subset, np.full(len(at), kept, np.int32), node[at], sizes[at]]
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["subset", "kept", "node", "size"])
+
+    rows = small.mapInArrow(subsets, "subset long, kept int, node long, size int")
     # if two owners are linked by a subset, the smallest owner is linked with both
     least = rows.groupBy("subset", "kept").agg(F.min(F.struct("size", "node")).alias("least"))
     linked = (F.col("node") != F.col("least.node")) & (7 * F.col("kept") >= 3 * (F.col("size") + F.col("least.size")))
@@ -146,7 +145,11 @@ def _subset_links(docs: DataFrame) -> DataFrame:
 
 
 def _list_entries(docs: DataFrame) -> DataFrame:
-    """(member, node, size): entries of the inverted lists of larger sets."""
+    """(member, node, size, shared, rest): entries of the inverted lists of larger sets.
+
+    ``shared`` bounds how many members of the set occur in any other, ``rest``
+    counts the members from this one on in the common order.
+    """
     found = _frequencies(docs).checkpoint()
     repeated, heavy = bit_filter(found, "member"), bit_filter(found.filter("heavy"), "member")
     least = BOUNDARY + 1 - _deletions(BOUNDARY + 1)
@@ -156,30 +159,35 @@ def _list_entries(docs: DataFrame) -> DataFrame:
             short = members >> np.uint64(24)
             listed = may_hold(repeated, short)
             rank = listed.astype(np.uint64) + may_hold(heavy, short)
-            order = np.lexsort((members, rank, group))
+            order = order_within(group, rank << np.uint64(62) | members >> np.uint64(2))
             place = np.arange(len(order)) - np.searchsorted(group, group)
-            taken = order[(place <= sizes[group] // 4) & (sizes[group] >= least)]
-            taken = taken[listed[taken]]
-            owner = group[taken]
-            columns = [members[taken].view(np.int64), node[owner], sizes[owner].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["member", "node", "size"])
+            at = np.flatnonzero((place <= sizes[group] // 4) & (sizes[group] >= least) & listed[order])
+            taken, owner = order[at], group[at]
+            shared = np.bincount(group, listed, len(sizes)).astype(np.int32)
+            counts = [x.astype(np.int32) for x in (sizes[owner], shared[owner], sizes[owner] - place[at])]
+            columns = [members[taken].view(np.int64), node[owner], *counts]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["member", "node", "size", "shared", "rest"])
 
-    return docs.select("text").mapInArrow(entries, "member long, node long, size int").distinct()
+    return docs.select("text").mapInArrow(entries, "member long, node long, size int, shared int, rest int").distinct()
 
 
-def _checked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are linked."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = bit_filter(ends, "node")
+def _packed_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, members) of the sets in the column node of ``nodes``, members packed."""
+    wanted = bit_filter(nodes, "node")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members, group, node, sizes in _distinct_sets(batches):
+        for members, _, node, sizes in _distinct_sets(batches):
             first = np.concatenate(([0], np.cumsum(sizes)))
             at = np.flatnonzero(may_hold(wanted, node.view(np.uint64)))
             bodies = [members[first[i] : first[i + 1]].tobytes() for i in at]
             yield pa.RecordBatch.from_arrays([pa.array(node[at]), pa.array(bodies, pa.binary())], ["node", "members"])
 
-    found = docs.select("text").mapInArrow(sets, "node long, members binary").join(ends, "node", "left_semi").dropDuplicates(["node"])
+    found = docs.select("text").mapInArrow(sets, "node long, members binary")
+    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
+def _checked(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are linked."""
 
     @F.arrow_udf("boolean")
     def linked(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -190,46 +198,49 @@ def _checked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             out.append(100 * shared >= 75 * (len(a) + len(b) - shared))
         return pa.array(out, pa.bool_())
 
-    left = found.select(F.col("node").alias("a"), F.col("members").alias("one"))
-    right = found.select(F.col("node").alias("b"), F.col("members").alias("other"))
+    left = sets.select(F.col("node").alias("a"), F.col("members").alias("one"))
+    right = sets.select(F.col("node").alias("b"), F.col("members").alias("other"))
     return pairs.join(left, "a").join(right, "b").filter(linked("one", "other")).select("a", "b")
 
 
-def set_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between different sets of ``docs`` that join the same nodes as all links do."""
-    links = _subset_links(docs).checkpoint()
-    entries = _list_entries(docs).checkpoint()
-    alike = 4 * F.least("size", "other_size") >= 3 * F.greatest("size", "other_size")
-    labelled = entries.withColumn("label", F.col("node"))
+def _may_link(a: str, b: str, common: str) -> Column:
+    """Whether two sets can be alike when the field ``common`` of either bounds what they share."""
+    most = F.least(f"{a}.{common}", f"{b}.{common}")
+    return 100 * most >= 75 * (F.col(f"{a}.size") + F.col(f"{b}.size") - most)
+
+
+def set_links(docs: DataFrame, small: DataFrame) -> DataFrame:
+    """Links (a, b) between different sets of ``docs`` that join the same nodes as all links do.
+
+    ``small`` has the sets up to the boundary as node and members.
+    """
+    links = _subset_links(small).checkpoint()
+    labelled = entries = _list_entries(docs).select("member", F.struct("node", "size", "shared", "rest").alias("own"), F.col("node").alias("label")).checkpoint()
+    met = entries.groupBy("member").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    sets = _packed_sets(docs, entries.join(met, "member", "left_semi").select("label").distinct().toDF("node")).checkpoint()
     for turn in range(STAR_ROUNDS + 1):
-        mixed = labelled.groupBy("member").agg(
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-            F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("key"), "node", "size", "label")).alias("centre"),
+        # the set with the fewest members of its own is nearest to the others
+        lone = (F.col("own.size") - F.col("own.shared")) / F.col("own.size")
+        key = lone if turn == 0 else F.xxhash64(F.lit(turn), "own.node")
+        lists = labelled.groupBy("member").agg(
+            F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.struct(key.alias("key"), "own", "label")).alias("centre")
         )
-        open_ = labelled.join(mixed.filter("low != high"), "member")
+        open_ = labelled.join(lists.filter("low != high"), "member")
         if turn < STAR_ROUNDS:
-            centre = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("lists"), "other"))
-            pairs = (
-                open_.filter("label != centre.label")
-                .select("node", "size", F.col("centre.node").alias("other"), F.col("centre.size").alias("other_size"))
-                .filter(alike)
-                .groupBy("node", "other")
-                .agg(F.count("*").alias("lists"))
-                .filter("lists > 1")
-                .withColumn("place", centre)
-                .filter("place = 1")
-                .select(F.col("node").alias("a"), F.col("other").alias("b"))
-            )
+            pairs = open_.filter("label != centre.label").filter(_may_link("own", "centre.own", "shared")).groupBy("own.node", F.col("centre.own.node").alias("other"))
+            best = Window.partitionBy("node").orderBy(F.desc("lists"), "other")
+            pairs = pairs.agg(F.count("*").alias("lists")).withColumn("place", F.row_number().over(best)).filter("place = 1")
+            pairs = pairs.select(F.col("node").alias("a"), F.col("other").alias("b"))
         else:
-            one = open_.select("member", "node", "size", "label")
-            other = one.toDF("member", "other", "other_size", "other_label")
-            pairs = one.join(other, "member").filter("label < other_label").filter(alike).select(F.col("node").alias("a"), F.col("other").alias("b"))
-            pairs = pairs.distinct()
-        links = links.union(_checked(docs, pairs.checkpoint())).checkpoint()
+            # two linked sets meet at the first member that they share, and all others follow it
+            one = open_.select("member", "own", "label")
+            met = one.join(one.toDF("member", "other", "other_label"), "member").filter("label < other_label").filter(_may_link("own", "other", "rest"))
+            pairs = met.select(F.col("own.node").alias("a"), F.col("other.node").alias("b")).distinct()
+        links = links.union(_checked(sets, pairs.checkpoint())).checkpoint()
         if turn < STAR_ROUNDS:
-            known = components(links)
-            labelled = entries.join(known, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
+            known = components(links).withColumnRenamed("label", "found")
+            labelled = entries.join(known, F.col("own.node") == F.col("node"), "left").select("member", "own", F.coalesce("found", "own.node").alias("label"))
+            labelled = labelled.checkpoint()
     return links
 
 
@@ -243,13 +254,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row, _, first, node in _sets(batches):
-            rows = batch.slice(row, len(node)).columns[1:]
-            columns = [*rows, pa.array(np.diff(first)), pa.array(node)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "n_shingles", "__node"])
-
-    ids = docs.select("text", "doc_id").mapInArrow(measure, "doc_id long, n_shingles long, __node long").checkpoint()
-    labels = components(set_links(docs)).withColumnRenamed("node", "__node")
+        for batch, row, prints, first, node in _sets(batches):
+            size = np.diff(first)
+            bodies = [prints[a:b].tobytes() if 0 < b - a <= BOUNDARY else None for a, b in zip(first[:-1], first[1:], strict=True)]
+            columns = [batch.column(1).slice(row, len(node)), pa.array(size), pa.array(node), pa.array(bodies, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "__node", "members"])
+
+    schema = "doc_id long, n_shingles long, __node long, members binary"
+    ids = docs.select("text", "doc_id").mapInArrow(measure, schema).checkpoint()
+    small = ids.filter("members is not null").select(F.col("__node").alias("node"), "members").dropDuplicates(["node"])
+    labels = components(set_links(docs, small)).withColumnRenamed("node", "__node")
     least = ids.filter("n_shingles > 0").groupBy("__node").agg(F.min("doc_id").alias("least")).join(labels, "__node", "left")
     group = F.coalesce("label", "__node")
     smallest = least.groupBy(group.alias("label")).agg(F.min("least").alias("component_id"))
