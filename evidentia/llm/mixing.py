@@ -65,21 +65,23 @@ def fair_queue(
     targets = source_targets(parts.groupBy("source").agg(F.sum("part").alias("source_size")), list(weights), budget, most)
     parts = parts.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
     parts = parts.select(
-        F.col("source").alias("__source"), F.col("__bucket").alias("__part"), "before", "source_size", "target"
+        F.col("source").alias("__source"),
+        F.col("__bucket").alias("__part"),
+        *(F.col(c).alias(f"__{c}") for c in ("before", "source_size", "target")),
     )
     same = F.col("source").eqNullSafe(F.col("__source")) & (F.col("__bucket") == F.col("__part"))
     queued = Window.partitionBy("source", "__bucket").orderBy("__place", "__size").rowsBetween(Window.unboundedPreceding, 0)
-    ahead = F.col("before") + F.sum("__size").over(queued) - F.col("__size")
+    ahead = F.col("__before") + F.sum("__size").over(queued) - F.col("__size")
     passes = [
-        F.greatest(F.lit(0), F.least(F.col("__size"), F.floor("target") - i * F.col("source_size") - F.col("__ahead")))
+        F.greatest(F.lit(0), F.least(F.col("__size"), F.floor("__target") - i * F.col("__source_size") - F.col("__ahead")))
         for i in range(-int(-most // 1))
     ]
     return keyed.join(parts, same).withColumn("__ahead", ahead).select(
         *(F.col(c) for c in docs.columns),
         F.struct(
             F.col("__size").alias("size"),
-            "source_size",
-            "target",
+            F.col("__source_size").alias("source_size"),
+            F.col("__target").alias("target"),
             F.col("__ahead").alias("ahead"),
             sum(passes[1:], passes[0]).cast("long").alias("taken"),
         ).alias("queue"),

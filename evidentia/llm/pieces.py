@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from evidentia.llm.arrays import Tokens, mix, spread
 
 SPACE = "▁"
 CACHED_UNITS = 1_000_000
-BLOCK_CHARACTERS = 3 << 20
+BLOCK_CHARACTERS = 1 << 20
 _PAIR_BITS = 22
 
 
@@ -221,7 +222,7 @@ def encode_column(text: str, vocabulary: Vocabulary) -> Column:
         offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # else a plan that uses the ids twice encodes twice
 
 
 def decode_column(ids: str, vocabulary: Vocabulary) -> Column:
@@ -230,9 +231,19 @@ def decode_column(ids: str, vocabulary: Vocabulary) -> Column:
     bodies = [p.replace(SPACE, " ").encode() if plain[i] else b"" for i, p in enumerate(vocabulary.pieces)]
     bodies[first : first + 256] = [bytes([b]) for b in range(256)]
 
+    table = pa.array(bodies, pa.large_binary())
+
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([b"".join([bodies[i] for i in row]).decode("utf-8", "replace")[1:] for row in column.to_pylist()], pa.string())
+        flat = table.take(column.flatten())
+        starts = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))))
+        ends = np.frombuffer(flat.buffers()[1], np.int64)[: len(flat) + 1][starts]
+        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends), flat.buffers()[2]])
+        try:
+            texts = whole.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([x.as_py().decode("utf-8", "replace") for x in whole], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)  # without the leading space that encoding adds
 
     return decode(ids)
 
