@@ -42,7 +42,7 @@ def floor_zero(df: DataFrame, column: str, out: str) -> DataFrame:
 
 def bonferroni(df: DataFrame, gene: str, p: str, alpha: float = 0.05) -> DataFrame:
     """Rows with ``p <= alpha / n`` for n distinct genes; ``cutoff`` carries the threshold."""
-    n = df.agg((F.lit(alpha) / F.count_distinct(gene)).alias("cutoff"))
+    n = df.agg(F.try_divide(F.lit(alpha), F.count_distinct(gene)).alias("cutoff"))
     return df.crossJoin(F.broadcast(n)).where(F.col(p).isNotNull() & (F.col(p) <= F.col("cutoff")))
 
 

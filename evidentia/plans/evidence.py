@@ -35,6 +35,7 @@ NO_TARGET = "No valid target"
 NO_DISEASE = "No valid disease"
 NO_SCORE = "No valid score"
 BAD_BIOTYPE = "Invalid biotype"
+UNKNOWN_SOURCE = "No rules for this data source"
 DUPLICATED = "Duplicated"
 
 TEXT_MINING_SENTENCE = T.StructType(
@@ -311,7 +312,11 @@ def run_validation(
     literature_index. Returns the two output paths. The flagged table is
     materialised once, so both outputs come from the same evaluation.
     """
-    reader = spark.read.schema(EVIDENCE_SCHEMA) if evidence_format == "json" else spark.read
+    reader = spark.read
+    if evidence_format == "json":
+        declared = set(EVIDENCE_SCHEMA.fieldNames())
+        others = [f for f in spark.read.json(evidence_path).schema.fields if f.name not in declared]
+        reader = reader.schema(T.StructType([*EVIDENCE_SCHEMA.fields, *others]))
     raw = reader.format(evidence_format).load(evidence_path)
     flagged = validate_evidence(
         raw,
@@ -420,9 +425,16 @@ SCORED_COLUMNS = ["id", "datasourceId", "datatypeId", "targetId", "diseaseId", "
 def validate_all(
     raw: DataFrame, genes: DataFrame, terms: DataFrame, literature: DataFrame, sources=None
 ) -> DataFrame:
-    """Flagged evidence of every listed provider (default: every profile), in one pass."""
-    sources = list(sources or PROFILES)
-    df = validate_evidence(raw, genes, terms, literature, [PROFILES[s] for s in sources])
+    """Flagged evidence of every listed provider (default: every profile), in one pass.
+
+    By default rows of providers without a profile, or of none, stay too, flagged
+    and unresolved.
+    """
+    df = validate_evidence(raw, genes, terms, literature, [PROFILES[s] for s in sources or PROFILES])
+    if not sources:
+        known = F.coalesce(F.col("datasourceId").isin(*PROFILES), F.lit(False))
+        others = conform_schema(raw, EVIDENCE_SCHEMA).where(~known).withColumn(QC, F.array(F.lit(UNKNOWN_SOURCE)))
+        df = df.unionByName(others, allowMissingColumns=True)
     for c in ("directionOnTrait", "directionOnTarget"):
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))

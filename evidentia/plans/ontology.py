@@ -329,9 +329,22 @@ def index_from(terms: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def without_duplicates(terms: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Terms without the losers of each shared label, and edges that lead to the winners instead."""
+    iris = live_terms(terms).select("id", "iri")
+    losers = merge_duplicates(terms).where(~F.col("isWinner")).join(iris, "id").select(F.col("iri").alias("_from"), "winnerId")
+    moved = losers.join(iris, F.col("winnerId") == F.col("id")).select("_from", F.col("iri").alias("_to"))
+    for end in ("sub", "obj"):
+        edges = edges.join(moved, F.col(end) == F.col("_from"), "left").withColumn(end, F.coalesce("_to", end)).drop("_from", "_to")
+    return terms.join(moved, terms["id"] == moved["_from"], "left_anti"), edges.where("sub != obj").distinct()
+
+
 def disease_index(spark: SparkSession, base: str) -> DataFrame:
-    """The disease index: live terms with names, synonyms, cross-references, hierarchy, areas and obsolete ids."""
-    return index_from(tables.read(spark, base, "disease_terms"), tables.read(spark, base, "disease_edges"))
+    """The disease index: live terms with names, synonyms, cross-references, hierarchy, areas and obsolete ids.
+
+    Of live terms that share a label, one stays and takes over the others' edges.
+    """
+    return index_from(*without_duplicates(tables.read(spark, base, "disease_terms"), tables.read(spark, base, "disease_edges")))
 
 
 def phenotype_index_from(terms: DataFrame, edges: DataFrame, prefix: str | None = "HP_") -> DataFrame:

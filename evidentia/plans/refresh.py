@@ -1,8 +1,8 @@
 """Provider refresh of the valid evidence table, one partition per provider.
 
 The valid evidence table is written partitioned by ``datasourceId``. A
-refresh overwrites only the refreshed provider's partition (dynamic partition
-overwrite), so other providers' files are not rewritten, and rerunning the
+refresh overwrites only the refreshed provider's folder, so other providers'
+files are not rewritten, a delivery without rows leaves none, and rerunning the
 same refresh gives the same table.
 """
 
@@ -22,12 +22,7 @@ def write_evidence_table(df: DataFrame, path: str) -> str:
 
 def refresh_provider(spark: SparkSession, table_path: str, fresh: DataFrame, datasource_id: str) -> DataFrame:
     """Replace one provider's partition of the table with the fresh delivery's rows of that provider."""
-    rows = fresh.where(F.col(PARTITION) == datasource_id)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        columns = [c for c in spark.read.parquet(table_path).columns if c != PARTITION] + [PARTITION]
-        rows.select(*columns).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    columns = [c for c in spark.read.parquet(table_path).columns if c != PARTITION]
+    rows = fresh.where(F.col(PARTITION) == datasource_id).select(*columns)
+    rows.write.mode("overwrite").parquet(f"{table_path}/{PARTITION}={datasource_id}")
     return spark.read.parquet(table_path)

@@ -24,9 +24,11 @@ TRACTABILITY_FACETS = {
 }
 
 # Tractability assessments read as binding evidence by the prioritisation features.
-LIGAND_ASSESSMENT = "Structure with Ligand"
+LIGAND_ASSESSMENT = "High-Quality Ligand"
 POCKET_ASSESSMENT = "High-Quality Pocket"
-BINDER_ASSESSMENT = "Med-Quality Pocket"
+BINDER_ASSESSMENT = "Small Molecule Binder"
+# Role descriptions that name a cancer driver gene.
+DRIVER_ROLES = ("TSG", "oncogene", "Oncogene", "oncogene,TSG", "TSG,oncogene", "fusion,oncogene", "oncogene,fusion")
 
 
 def cancer_gene_roles(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +115,7 @@ def prioritisation_from(genes: DataFrame, mechanisms: DataFrame, reports: DataFr
             F.when(F.exists(entries, lambda t: F.coalesce(t["value"], F.lit(False))), F.lit(1.0)).otherwise(F.lit(0.0))
         )
 
-    roles = cancer_roles(genes)
+    driver = F.exists("hallmarks.attributes", lambda a: a["description"].isin(*DRIVER_ROLES))
     from evidentia.plans.clinical import best_stage_from, mechanism_pairs
 
     best = best_stage_from(reports).select(
@@ -133,16 +135,16 @@ def prioritisation_from(genes: DataFrame, mechanisms: DataFrame, reports: DataFr
         F.when(F.col("tractability").isNotNull(), F.size(F.array_distinct(F.transform(
             F.filter(tract, lambda t: F.coalesce(t["value"], F.lit(False))), lambda t: t["modality"]
         )))).cast("double").alias("tractableModalities"),
+        F.when(driver, F.lit(-1.0)).alias("isCancerDriverGene"),
     )
     return (
-        base.join(roles, "targetId", "left")
-        .join(gene_stage, "targetId", "left")
+        base.join(gene_stage, "targetId", "left")
         .select(
             "targetId",
             "hasLigand",
             "hasPocket",
             "hasSmallMoleculeBinder",
-            F.when(F.col("role").isNotNull(), F.lit(-1.0)).alias("isCancerDriverGene"),
+            "isCancerDriverGene",
             "maxClinicalStage",
             "tractableModalities",
         )

@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def zip_member_lines(spark: SparkSession, pattern: str, member: str | None = None) -> DataFrame:
-    """(archive, line) for each line of ``member`` (default: the archive's own stem) in each matching zip."""
+def zip_member_lines(spark: SparkSession, pattern: str, member: str | None = None, whole: bool = False) -> DataFrame:
+    """(archive, line) for each line of ``member`` (default: the archive's own stem) in each matching zip.
+
+    With ``whole`` the member is one row, for a document that runs over several lines.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -29,7 +32,7 @@ def zip_member_lines(spark: SparkSession, pattern: str, member: str | None = Non
                     if name not in zf.namelist():
                         raise FileNotFoundError(f"{name} not in {path}")
                     text = zf.read(name).decode("utf-8")
-                lines = text.splitlines()
+                lines = [text] if whole else text.splitlines()
                 yield pd.DataFrame({"archive": [path] * len(lines), "line": lines})
 
     files = spark.read.format("binaryFile").load(pattern).select("path", "content")
@@ -39,8 +42,8 @@ def zip_member_lines(spark: SparkSession, pattern: str, member: str | None = Non
 def adverse_event_reports(lines: DataFrame, report_schema: str) -> DataFrame:
     """One row per entry of each JSON document's ``results`` array, typed by ``report_schema``.
 
-    ``lines`` holds one JSON document per archive line (the documents are
-    written one per line or joined first by the caller).
+    ``lines`` holds one JSON document per row. A row that is no JSON document is
+    an error, such as one line of a document that runs over several.
     """
-    doc = F.from_json("line", f"struct<results: array<{report_schema}>>")
+    doc = F.from_json("line", f"struct<results: array<{report_schema}>>", {"mode": "FAILFAST"})
     return lines.select(F.inline(doc["results"]))
