@@ -23,16 +23,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one that names the group.
 
-    Of rows with that id, one stays.
+    Of rows with that id, one stays. Of documents without an id, one of each text stays.
     """
-    groups = jaccard_join.near_duplicate_groups(docs).filter("doc_id = component_id or component_id is null")
-    return docs.join(groups.select("doc_id").distinct(), docs["doc_id"].eqNullSafe(groups["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    named = near_duplicate_ids(docs).join(docs, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
+    return named.unionByName(docs.filter("doc_id is null").dropDuplicates(["text"]))
+
+
+def near_duplicate_ids(docs: DataFrame) -> DataFrame:
+    """Ids that name a group of near duplicates."""
+    return jaccard_join.near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 200 bytes that recur; those with nothing left go."""
+    """Documents without passages of 200 bytes that recur; a character that a cut splits goes too."""
     cut = suffix_dedup.remove_repeated_bytes(docs)
-    text = F.when(F.col("repeats.removed") > 0, F.try_validate_utf8(F.col("repeats.kept").cast("string"))).otherwise(F.col("text"))
+    valid = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("repeats.removed") > 0, valid).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
