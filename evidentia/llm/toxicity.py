@@ -7,6 +7,7 @@ these chances.
 
 from __future__ import annotations
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -98,7 +99,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, voc
     table = rows.select("doc_id", "label", kept.alias("words")).toPandas().sort_values("doc_id", kind="stable")
     sizes = table["words"].map(len).to_numpy()
     text = np.repeat(np.arange(len(table)), sizes)
-    flat = np.concatenate([np.zeros(0, np.int64), *table["words"]]).astype(np.int64).view(np.uint64)
+    flat = np.fromiter(chain.from_iterable(table["words"]), np.int64).view(np.uint64)
     word = np.searchsorted(value, flat)
     label = table["label"].to_numpy(int)
     grade = label + (label > 0) * (np.bincount(text, strong[word], len(table)) >= 2)
