@@ -298,6 +298,22 @@ def validate_source(spark: SparkSession, base: str, datasource_id: str) -> DataF
     )
 
 
+def write_split(flagged: DataFrame, destination: str, datasource_id: str) -> tuple[str, str]:
+    """Write the valid and the rejected rows of one provider, overwriting both; returns the two paths.
+
+    The flagged table is written first, so both come from the same evaluation.
+    """
+    staged = f"{destination.rstrip('/')}/_flagged_{datasource_id}"
+    flagged.write.mode("overwrite").parquet(staged)
+    flagged = flagged.sparkSession.read.parquet(staged)
+    valid, rejected = split_valid(flagged)
+    valid_path = f"{destination.rstrip('/')}/evidence_{datasource_id}"
+    rejected_path = f"{destination.rstrip('/')}/excluded_{datasource_id}"
+    valid.write.mode("overwrite").parquet(valid_path)
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    return valid_path, rejected_path
+
+
 def run_validation(
     spark: SparkSession,
     evidence_path: str,
@@ -325,15 +341,7 @@ def run_validation(
         tables.read(spark, lookup_base, "literature_index"),
         PROFILES[datasource_id],
     )
-    staged = f"{destination.rstrip('/')}/_flagged_{datasource_id}"
-    flagged.write.mode("overwrite").parquet(staged)
-    flagged = spark.read.parquet(staged)
-    valid, rejected = split_valid(flagged)
-    valid_path = f"{destination.rstrip('/')}/evidence_{datasource_id}"
-    rejected_path = f"{destination.rstrip('/')}/excluded_{datasource_id}"
-    valid.write.mode("overwrite").parquet(valid_path)
-    rejected.write.mode("overwrite").parquet(rejected_path)
-    return valid_path, rejected_path
+    return write_split(flagged, destination, datasource_id)
 
 
 # ---------------------------------------------------------------- queries

@@ -87,6 +87,9 @@ UNIPROT_SCORES = {"high": 1.0, "medium": 0.5}
 # Assessment status of a rare-disease gene association and its score.
 ORPHANET_SCORES = {"Assessed": 1.0, "Not yet assessed": 0.5}
 
+# Curated confidence of a gene-panel entry and its score.
+GENE_PANEL_SCORES = {"definitive": 1.0, "both RD and IF": 1.0, "strong": 1.0, "moderate": 0.5, "limited": 0.01}
+
 # Gene biotypes whose expression evidence is rejected.
 EXPRESSION_EXCLUDED_BIOTYPES = (
     "IG_C_pseudogene",
@@ -139,6 +142,15 @@ BURDEN_DIRECTION_ON_TRAIT = (
     "WHEN beta > 0 THEN 'risk' WHEN beta < 0 THEN 'protect' END"
 )
 
+# Gene panels arrive in a shape of their own, with consequence and inheritance columns.
+GENE_PANELS = SourceProfile(
+    "gene2phenotype",
+    score=lookup_score("confidence", GENE_PANEL_SCORES),
+    id_fields=("diseaseFromSource", "allelicRequirements", "studyId"),
+    direction_on_trait=RISK_WHEN_MAPPED,
+    direction_on_target="CASE variantFunctionalConsequenceId WHEN 'SO_0002315' THEN 'GoF' WHEN 'SO_0002317' THEN 'LoF' END",
+)
+
 PROFILES: dict[str, SourceProfile] = {
     p.datasource_id: p
     for p in [
