@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evidentia import tables
+from evidentia.functions.text import dash_to_null, lenient_double
 from evidentia.plans.burden_evidence import provider_set
 from evidentia.sources.archives import adverse_event_reports
 
+HIGH_QUALITY = "High-quality chemical probes"
+
 ADVERSE_EVENT = (
     "struct<safetyreportid: string, serious: string, seriousnessdeath: string, receiptdate: string, "
     "patient: struct<patientsex: string, reaction: array<struct<reactionmeddrapt: string, reactionoutcome: string>>, "
@@ -52,6 +56,44 @@ def warnings_by_molecule(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def probes_by_target(probes: DataFrame, targets: DataFrame, sets: DataFrame, molecules: DataFrame) -> DataFrame:
+    """Human probe-target pairs with origin, quality, scores, drug id and the sets that list the probe.
+
+    The high-quality set is a flag, not a link. Drug ids unknown to ``molecules`` are null; a probe that no
+    other set lists has null urls.
+    """
+    links = sets.where(F.col("sourceUrl").startswith("http")).select(F.col("compoundSet").alias("niceName"), F.col("sourceUrl").alias("url"))
+    listed = probes.select("pdid", F.explode("compoundSets").alias("niceName")).where(F.col("niceName") != HIGH_QUALITY)
+    urls = listed.join(links, "niceName", "left").groupBy("pdid").agg(F.array_sort(F.collect_set(F.struct("niceName", "url"))).alias("urls"))
+    drugs = molecules.select(F.col("molecule_chembl_id").alias("drugId")).distinct()
+    origin = F.array_compact(
+        F.array(F.when(F.col("experimentalProbe") == 1, "experimental"), F.when(F.col("calculatedProbe") == 1, "calculated"))
+    )
+    described = (
+        probes.join(drugs, F.col("chemblId") == F.col("drugId"), "left")
+        .join(urls, "pdid", "left")
+        .select(
+            "pdid",
+            F.col("compoundName").alias("id"),
+            "drugId",
+            origin.alias("origin"),
+            dash_to_null("controlName").alias("control"),
+            F.coalesce(F.array_contains("compoundSets", HIGH_QUALITY), F.lit(False)).alias("isHighQuality"),
+            "urls",
+        )
+    )
+    human = targets.where("organism = 'Homo sapiens' and geneName != '-'").select(
+        "pdid",
+        F.col("uniprotId").alias("targetFromSourceId"),
+        F.split(dash_to_null("action"), ";").alias("mechanismOfAction"),
+        lenient_double("probeLikenessScore").alias("probesDrugsScore"),
+        lenient_double("probeMinerScore").alias("probeMinerScore"),
+        lenient_double("cellsScore").alias("scoreInCells"),
+        lenient_double("organismsScore").alias("scoreInOrganisms"),
+    )
+    return human.join(described, "pdid").withColumnRenamed("pdid", "drugFromSourceId").distinct()
+
+
 def evidence_gene_validity(spark: SparkSession, base: str) -> DataFrame:
     """Curated gene-disease validity evidence with confidence, inheritance and report link."""
     return gene_validity_evidence(provider_set(spark, base, "curated_records", "gene_validity"))
@@ -62,6 +104,12 @@ def drug_warnings(spark: SparkSession, base: str) -> DataFrame:
     return warnings_by_molecule(provider_set(spark, base, "curated_records", "drug_warning_records"))
 
 
+def chemical_probes(spark: SparkSession, base: str) -> DataFrame:
+    """Chemical probes of human genes with their quality, scores and links."""
+    sheets = (provider_set(spark, base, "curated_records", s) for s in ("probes", "probe_targets", "probe_sets"))
+    return probes_by_target(*sheets, tables.read(spark, base, "molecules"))
+
+
 def adverse_events(spark: SparkSession, base: str) -> DataFrame:
     """One nested row per adverse event report of the delivered JSON documents."""
     files = spark.read.parquet(f"{base}/adverse_event_files.parquet").where(F.col("content").isNotNull())

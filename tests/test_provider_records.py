@@ -49,7 +49,7 @@ def test_masks_use_their_own_cutoff(spark):
 def test_all_sets_run_on_the_small_tables(spark, small_base):
     union = burden_evidence.gene_burden_evidence(spark, small_base)
     assert {r.projectId for r in union.select("projectId").distinct().collect()} >= {"Genebass", "FinnGen"}
-    for job in (curated.evidence_gene_validity, curated.drug_warnings, curated.adverse_events):
+    for job in (curated.evidence_gene_validity, curated.drug_warnings, curated.chemical_probes, curated.adverse_events):
         assert job(spark, small_base).count() > 0
 
 
@@ -112,3 +112,32 @@ def test_driver_genes_need_an_exact_role(spark, small_base):
         spark.read.parquet(f"{small_base}/clinical_reports.parquet"),
     )
     assert {r.targetId: r.isCancerDriverGene for r in got.collect()} == {"1": -1.0, "2": None, "3": None}
+
+
+def test_probes_of_human_genes(spark):
+    probes = spark.createDataFrame(
+        [
+            ("1", "X", ["High-quality chemical probes", "Kinase set", "Tools"], 1, 0, "-", "C1"),
+            ("2", "Y", [], 1, 1, "ctl", "C9"),
+        ],
+        "pdid string, compoundName string, compoundSets array<string>, experimentalProbe long, calculatedProbe long, controlName string, chemblId string",
+    )
+    targets = spark.createDataFrame(
+        [
+            ("1", "t", "P1", "A", "Homo sapiens", "binder;agonist", "7", "-", "-", "1.5"),
+            ("1", "t", "P2", "B", "Mus musculus", "-", "-", "-", "-", "-"),
+            ("2", "t", "P1", "A", "Homo sapiens", "-", "-", "-", "-", "-"),
+            ("2", "t", None, "-", "Homo sapiens", "-", "-", "-", "-", "-"),
+        ],
+        "pdid string, target string, uniprotId string, geneName string, organism string, action string, "
+        "probeLikenessScore string, probeMinerScore string, cellsScore string, organismsScore string",
+    )
+    sets = spark.createDataFrame([("Kinase set", "http://k"), ("Tools", "-")], "compoundSet string, sourceUrl string")
+    molecules = spark.createDataFrame([("C1",)], "molecule_chembl_id string")
+    got = {r.drugFromSourceId: r for r in curated.probes_by_target(probes, targets, sets, molecules).collect()}
+    assert set(got) == {"1", "2"}
+    x, y = got["1"], got["2"]
+    assert (x.drugId, x.isHighQuality, x.control, x.origin, x.mechanismOfAction) == ("C1", True, None, ["experimental"], ["binder", "agonist"])
+    assert [tuple(u) for u in x.urls] == [("Kinase set", "http://k"), ("Tools", None)]
+    assert (x.probesDrugsScore, x.probeMinerScore, x.scoreInOrganisms) == (7.0, None, 1.5)
+    assert (y.drugId, y.isHighQuality, y.control, y.urls, y.mechanismOfAction) == (None, False, "ctl", None, None)
