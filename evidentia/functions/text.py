@@ -26,14 +26,13 @@ def genotype_variant_ids(genotype_id: str | Column) -> Column:
 def genomic_to_variant(gdna: str | Column) -> Column:
     """``chr1:g.100G>T`` to ``1_100_G_T``; ``del``/``ins`` act as separators and a range's end is dropped."""
     t = F.regexp_replace(F.regexp_replace(_c(gdna), "^chr", ""), "(del|ins|>)", "_")
-    m = r"^([^:]+):g\.(\d+)(?:_\d+)?([A-Za-z]*)_?([A-Za-z]*)$"
-    chrom, pos, ref, alt = (F.regexp_extract(t, m, i) for i in range(1, 5))
-    return F.when(pos != "", F.concat_ws("_", chrom, pos, ref, alt))
+    shape = r"^([^:]+):g\.(\d+)(?:_\d+)?_?(.*)$"
+    return F.when(t.rlike(shape), F.regexp_replace(t, shape, "$1_$2_$3"))
 
 
 def amino_acid_change(text: str | Column) -> Column:
-    """Struct of reference residue, position and alternate residue from ``p.Ala123Val``-style text."""
-    m = r"([A-Za-z]+?)(\d+)([A-Za-z*]+)$"
+    """Struct of reference residue, position and alternate residue from ``p.Ala123Val``-style text; ``*`` is a stop."""
+    m = r"([A-Za-z*]+)(\d+)([A-Za-z*]+)$"
     t = F.regexp_replace(_c(text), r"^p\.", "")
     return F.struct(
         F.regexp_extract(t, m, 1).alias("reference"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from evidentia import tables
 from evidentia.functions.columns import normalise_label, short_id
 from evidentia.operators.graph import transitive_closure
-from evidentia.plans.evidence import live_terms, replacements
+from evidentia.plans.evidence import disease_lookup, live_terms, replacements
 from evidentia.sources.writers import write_json_lines
 
 IS_A = "is_a"
@@ -255,6 +255,36 @@ def label_lookup(terms: DataFrame) -> DataFrame:
     return pairs.join(counts, "name")
 
 
+def reference_key(reference: str | F.Column) -> F.Column:
+    """A disease id or cross-reference in one spelling: upper case, ``:`` before the number."""
+    return F.upper(F.translate(reference, "_", ":"))
+
+
+def disease_references(terms: DataFrame) -> DataFrame:
+    """(reference, diseaseId): ids and cross-references, obsolete ones included, that name a live term."""
+    own = short_id("id")
+    named = terms.select(own.alias("alias"), F.array_append(F.coalesce(F.transform("meta.xrefs", lambda x: x["val"]), _empty()), own).alias("names"))
+    return (
+        named.join(disease_lookup(terms), "alias")
+        .select(F.explode("names").alias("name"), "diseaseId")
+        .select(reference_key("name").alias("reference"), "diseaseId")
+        .where("reference is not null")
+        .distinct()
+    )
+
+
+def map_diseases(rows: DataFrame, terms: DataFrame, label: str, identifier: str | None = None) -> DataFrame:
+    """``rows`` plus ``diseaseFromSourceMappedId``: a row per live term that its label or id names, else one with null."""
+    labels = label_lookup(terms).groupBy("name").agg(_sorted_set("diseaseId").alias("_byLabel"))
+    found = rows.join(labels, normalise_label(label) == labels["name"], "left").drop("name")
+    matches = F.coalesce("_byLabel", _empty())
+    if identifier:
+        ids = disease_references(terms).groupBy("reference").agg(_sorted_set("diseaseId").alias("_byId"))
+        found = found.join(ids, reference_key(identifier) == ids["reference"], "left")
+        matches = F.array_union(matches, F.coalesce("_byId", _empty()))
+    return found.select(*rows.columns, F.explode_outer(matches).alias("diseaseFromSourceMappedId"))
+
+
 def disease_label_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Lookup from normalised disease names and synonyms to disease ids; ambiguous names keep every id."""
     return label_lookup(tables.read(spark, base, "disease_terms"))
