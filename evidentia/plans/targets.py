@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from evidentia import tables
 from evidentia.functions.columns import STAGE_SCORES, literal_map
-from evidentia.plans.evidence import cancer_roles
+from evidentia.plans.burden_evidence import provider_set
+from evidentia.plans.curated import chemical_probes
+from evidentia.plans.evidence import cancer_roles, target_lookup
+from evidentia.plans.safety import target_safety
 
 # Tractability modalities and the facet column each one fills.
 TRACTABILITY_FACETS = {
@@ -30,6 +33,12 @@ BINDER_ASSESSMENT = "Small Molecule Binder"
 # Role descriptions that name a cancer driver gene.
 DRIVER_ROLES = ("TSG", "oncogene", "Oncogene", "oncogene,TSG", "TSG,oncogene", "fusion,oncogene", "oncogene,fusion")
 
+# Taxonomy id of the mouse.
+MOUSE = "10090"
+# How far a gene's expression is confined to few tissues, from both kinds of annotation.
+TISSUE_SPECIFICITY = {"Tissue enriched": 1.0, "Group enriched": 0.75, "Tissue enhanced": 0.5, "Low tissue specificity": -1.0}
+TISSUE_DISTRIBUTION = {"Detected in single": 1.0, "Detected in some": 0.5, "Detected in many": 0.0, "Detected in all": -1.0}
+
 
 def cancer_gene_roles(spark: SparkSession, base: str) -> DataFrame:
     """Each gene's cancer role from its hallmark descriptions: oncogene, tsg, bivalent or null."""
@@ -103,17 +112,16 @@ def prioritisation_from(genes: DataFrame, mechanisms: DataFrame, reports: DataFr
     """One row per gene with the prioritisation features the gene, mechanism and report tables support.
 
     Null means no information and differs from 0. Features: binding (ligand,
-    pocket, small-molecule binder: 1 when an entry is true, 0 when listed but
-    false), cancer driver (-1 when the role is known), the best clinical stage
+    pocket, small-molecule binder: 1 when an entry is true, else 0; null when none
+    of the three is listed), cancer driver (-1 when the role is known), the best clinical stage
     score among the gene's drugs, and the number of tractability modalities.
     """
     tract = F.coalesce("tractability", F.array())
 
+    listed = F.exists(tract, lambda t: t["id"].isin(LIGAND_ASSESSMENT, POCKET_ASSESSMENT, BINDER_ASSESSMENT))
+
     def assessed(name: str) -> F.Column:
-        entries = F.filter(tract, lambda t: t["id"] == name)
-        return F.when(F.size(entries) == 0, F.lit(None)).otherwise(
-            F.when(F.exists(entries, lambda t: F.coalesce(t["value"], F.lit(False))), F.lit(1.0)).otherwise(F.lit(0.0))
-        )
+        return F.when(listed, F.exists(tract, lambda t: (t["id"] == name) & F.coalesce(t["value"], F.lit(False))).cast("double"))
 
     driver = F.exists("hallmarks.attributes", lambda a: a["description"].isin(*DRIVER_ROLES))
     from evidentia.plans.clinical import best_stage_from, mechanism_pairs
@@ -151,10 +159,53 @@ def prioritisation_from(genes: DataFrame, mechanisms: DataFrame, reports: DataFr
     )
 
 
+def _scaled_identity(homologues: F.Column, least: float, sign: int) -> F.Column:
+    """The best identity percentage, scaled from ``least`` to 100 onto 0 to ``sign``; null without homologues."""
+    best = F.array_max(F.transform(homologues, lambda h: h["queryPercentageIdentity"]))
+    return F.when(best < least, 0.0).otherwise(sign * (best - least) / (100 - least))
+
+
+def annotation_features(annotations: DataFrame) -> DataFrame:
+    """Features of each annotated gene's location, constraint, homologues, enabling package and tissues.
+
+    Locations by antibody staining decide; curated ones count only without them.
+    The constraint rank is scaled over all genes onto -1 to 1. Null means no information.
+    """
+    places = F.coalesce("subcellularLocations", F.array())
+    stained = F.filter(places, lambda p: p["source"].startswith("HPA"))
+    decisive = F.when(F.size(stained) > 0, stained).otherwise(places)
+
+    def located(name: str) -> F.Column:
+        return F.when(F.size(places) > 0, F.exists(decisive, lambda p: p["location"] == name).cast("double"))
+
+    paralogues = F.filter("homologues", lambda h: h["homologyType"].contains("paralog"))
+    mouse = F.filter("homologues", lambda h: (h["speciesId"] == MOUSE) & h["homologyType"].startswith("ortholog"))
+    span = annotations.agg(F.min("lofRank").alias("_least"), F.max("lofRank").alias("_most"))
+    return annotations.crossJoin(F.broadcast(span)).select(
+        F.col("id").alias("targetId"),
+        located("Cell membrane").alias("isInMembrane"),
+        located("Secreted").alias("isSecreted"),
+        (2 * F.try_divide(F.col("lofRank") - F.col("_least"), F.col("_most") - F.col("_least")) - 1).alias("geneticConstraint"),
+        _scaled_identity(paralogues, 60, -1).alias("paralogMaxIdentityPercentage"),
+        _scaled_identity(mouse, 80, 1).alias("mouseOrthologMaxIdentityPercentage"),
+        F.when(F.col("enablingPackage").isNotNull(), 1.0).alias("hasTEP"),
+        F.try_element_at(literal_map(TISSUE_SPECIFICITY), "tissueSpecificity").alias("tissueSpecificity"),
+        F.try_element_at(literal_map(TISSUE_DISTRIBUTION), "tissueDistribution").alias("tissueDistribution"),
+    ).distinct()
+
+
 def target_prioritisation(spark: SparkSession, base: str) -> DataFrame:
-    """Per gene prioritisation features from its annotations, mechanisms and clinical stages."""
-    return prioritisation_from(
-        tables.read(spark, base, "gene_targets"),
-        tables.read(spark, base, "drug_mechanisms"),
-        tables.read(spark, base, "clinical_reports"),
+    """Per gene prioritisation features from its annotations, safety, probes, mechanisms and clinical stages."""
+    genes = tables.read(spark, base, "gene_targets")
+    unsafe = target_safety(spark, base).select(F.col("id").alias("targetId"), F.lit(-1.0).alias("hasSafetyEvent")).distinct()
+    aliases = target_lookup(genes).select("alias", "targetId")
+    probes = (
+        chemical_probes(spark, base)
+        .join(aliases, F.col("targetFromSourceId") == F.col("alias"))
+        .groupBy("targetId")
+        .agg(F.max(F.col("isHighQuality").cast("double")).alias("hasHighQualityChemicalProbes"))
     )
+    features = prioritisation_from(genes, tables.read(spark, base, "drug_mechanisms"), tables.read(spark, base, "clinical_reports"))
+    for more in (annotation_features(provider_set(spark, base, "biology_records", "gene_annotations")), unsafe, probes):
+        features = features.join(more, "targetId", "left")
+    return features

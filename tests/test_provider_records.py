@@ -141,3 +141,20 @@ def test_probes_of_human_genes(spark):
     assert [tuple(u) for u in x.urls] == [("Kinase set", "http://k"), ("Tools", None)]
     assert (x.probesDrugsScore, x.probeMinerScore, x.scoreInOrganisms) == (7.0, None, 1.5)
     assert (y.drugId, y.isHighQuality, y.control, y.urls, y.mechanismOfAction) == (None, False, "ctl", None, None)
+
+
+def test_annotation_features(spark):
+    schema = (
+        "id string, subcellularLocations array<struct<location: string, source: string>>, lofRank bigint, "
+        "homologues array<struct<speciesId: string, homologyType: string, queryPercentageIdentity: double>>, "
+        "enablingPackage string, tissueSpecificity string, tissueDistribution string"
+    )
+    rows = [
+        ("A", [("Cytosol", "HPA_main"), ("Cell membrane", "uniprot")], 0, [("9606", "other_paralog", 80.0), ("9606", "other_paralog", 50.0)], "p", "Group enriched", "Detected in all"),
+        ("B", [("Secreted", "uniprot")], 10, [("10090", "ortholog_one2one", 90.0), ("10116", "ortholog_one2one", 99.0)], None, "other", None),
+        ("C", None, None, None, None, None, None),
+    ]
+    got = {r.targetId: tuple(r)[1:] for r in targets.annotation_features(spark.createDataFrame(rows, schema)).collect()}
+    assert got["A"] == (0.0, 0.0, -1.0, -0.5, None, 1.0, 0.75, -1.0)
+    assert got["B"] == (0.0, 1.0, 1.0, None, 0.5, None, None, None)
+    assert got["C"] == (None,) * 8
