@@ -15,11 +15,14 @@ Pipeline, per evidence table (direct, or propagated to ancestor diseases):
 Scale: evidence is cut to the 50 best scores per group and year before the
 shuffle (partial window-group limit), so a hot disease or pair sends a
 bounded number of rows. Every later step works on one row per group and
-year. The weights table has one row per provider and is broadcast.
+year. The weights table has one row per provider; the planner broadcasts it by
+its size.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +78,7 @@ def source_scores(scored: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def _weighted(source: DataFrame, weights: DataFrame) -> DataFrame:
-    w = F.broadcast(weights.select("datasourceId", "weight", F.col("datatypeId").alias("weightDatatypeId")))
+    w = weights.select("datasourceId", "weight", F.col("datatypeId").alias("weightDatatypeId"))
     return source.join(w, "datasourceId")
 
 
@@ -152,7 +155,7 @@ def propagate(scored: DataFrame, closure: DataFrame, live_ids: DataFrame, weight
     for a term that is not live are dropped. A hot disease is a skewed join
     key on the evidence side only; adaptive execution splits it.
     """
-    flags = F.broadcast(weights.select("datasourceId", "toPropagate"))
+    flags = weights.select("datasourceId", "toPropagate")
     ev = scored.join(flags, "datasourceId", "left")
     stay = ev.where(F.col("toPropagate") == F.lit(False)).withColumn("sourceDiseaseId", F.col("diseaseId"))
     move = ev.where(F.coalesce(F.col("toPropagate"), F.lit(True)))
@@ -269,16 +272,12 @@ def source_harmonic_sums(spark: SparkSession, base: str) -> DataFrame:
 def harmonic_prefix(n: F.Column) -> F.Column:
     """H(n) = sum of 1 / i^2 for i = 1..n, for any n >= 0.
 
-    Small n are summed exactly; for n >= 10 the value is pi^2 / 6 minus the
-    asymptotic series of the trigamma function at n + 1, accurate to about
-    1e-13, so no array of n terms is ever built.
+    H(n) is pi^2 / 6 less the tail of the series: its next ten terms, and for
+    the rest the asymptotic trigamma series, accurate to about 1e-13.
     """
-    x = (n + 1).cast("double")
-    trigamma = (
-        1 / x + 1 / (2 * x * x) + 1 / (6 * F.pow(x, 3)) - 1 / (30 * F.pow(x, 5)) + 1 / (42 * F.pow(x, 7)) - 1 / (30 * F.pow(x, 9))
-    )
-    small = F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1)).cast("int")), F.lit(0.0), lambda acc, i: acc + F.lit(1.0) / (i * i))
-    return F.when(n <= 0, F.lit(0.0)).when(n < 10, small).otherwise(F.lit(3.141592653589793**2 / 6) - trigamma)
+    x = (n + 11).cast("double")
+    rest = 1 / x + 1 / (2 * x * x) + 1 / (6 * F.pow(x, 3)) - 1 / (30 * F.pow(x, 5)) + 1 / (42 * F.pow(x, 7)) - 1 / (30 * F.pow(x, 9))
+    return F.lit(math.pi**2 / 6) - sum((1 / F.pow((n + i).cast("double"), 2) for i in range(1, 11)), rest)
 
 
 def uncapped_pair_harmonic_sums(spark: SparkSession, base: str) -> DataFrame:
@@ -414,6 +413,10 @@ def association_scores(
     return _stack(release_tables(direct, propagated, weights, aggregations=aggregations).values())
 
 
+# The fields of valid evidence that scoring reads.
+VALID_EVIDENCE = "datasourceId string, datatypeId string, targetId string, diseaseId string, score double, evidenceDate string"
+
+
 def run_associations(spark: SparkSession, evidence_path: str, release_base: str, destination: str) -> dict[str, str]:
     """The association step: read valid evidence, write the six tables and the propagated intermediate.
 
@@ -427,7 +430,7 @@ def run_associations(spark: SparkSession, evidence_path: str, release_base: str,
 
     dest = destination.rstrip("/")
     weights = tables.read(spark, release_base, "datasource_weights")
-    evidence = with_year(spark.read.parquet(evidence_path)).select(*SOURCE_KEYS, "year", "score")
+    evidence = with_year(spark.read.schema(VALID_EVIDENCE).parquet(evidence_path)).select(*SOURCE_KEYS, "year", "score")
     prop = propagate(evidence, ontology.disease_closure(spark, release_base), ontology.live_ids(spark, release_base), weights)
     prop.write.mode("overwrite").parquet(f"{dest}/intermediate/propagated_evidence")
     propagated = spark.read.parquet(f"{dest}/intermediate/propagated_evidence").select(*SOURCE_KEYS, "year", "score")
