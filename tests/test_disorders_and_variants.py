@@ -97,3 +97,33 @@ def test_gene_documents_may_lack_lists(spark):
     assert got["G1"].transcripts[0].uniprot_swissprot == ["P1"] and got["G1"].transcripts[0].exons == []
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         gene_models.genes_of_documents(spark.createDataFrame([("{",)], "content string")).collect()
+
+
+def test_panels_keep_public_green_and_amber_genes(spark, small_base):
+    rows = [
+        ("A", 1, "Panel", "1.0", "PUBLIC", "green", "X", "made-up one, 123456;?doubtful;made-up two", ["12, 13", "PMID: 14 - report"]),
+        ("B", 1, "Panel", "3.14", "PUBLIC", "amber", None, None, None),
+        ("C", 1, "Panel", "0.9", "PUBLIC", "green", None, "x", None),
+        ("D", 1, "Panel", "2.0", "PUBLIC", "red", None, "x", None),
+    ]
+    schema = "symbol string, panelId long, panelName string, panelVersion string, panelStatus string, list string, modeOfInheritance string, phenotypes string, publications array<string>"
+    got = disorder_evidence.diagnostic_panel_evidence(spark.createDataFrame(rows, schema), spark.read.parquet(f"{small_base}/disease_terms.parquet")).collect()
+    assert {(r.targetFromSourceId, r.diseaseFromSource, r.diseaseFromSourceId) for r in got} == {
+        ("A", "made-up one", "OMIM:123456"),
+        ("A", "made-up two", None),
+        ("B", "Panel", None),
+    }
+    assert all("14" in r.literature and "12" in r.literature for r in got if r.targetFromSourceId == "A")
+
+
+def test_biomarkers_regroup_their_alterations(spark, small_base):
+    rows = [("b", "MLL;x", "MUT;EXPR", "MLL:V1E;x:over", "chr2:g.15A>G", "Big-Toe cancer", "[]", "Some class", "Resistant", "early,late", "PMID:1;NCT2;PMID:3")]
+    schema = "biomarker string, gene string, alterationType string, alteration string, gDna string, primaryTumorTypeFullName string, drug string, drugFullName string, association string, evidenceLevel string, source string"
+    cancers = spark.createDataFrame([("big toe cancer", "E0"), ("BigToe cancer", "E1 ")], "name string, diseaseId string")
+    got = disorder_evidence.biomarker_evidence(spark.createDataFrame(rows, schema), cancers, spark.read.parquet(f"{small_base}/molecules.parquet")).collect()
+    assert {(r.targetFromSourceId, r.confidence) for r in got} == {(g, c) for g in ("KMT2A", "X") for c in ("early", "late")}
+    for r in got:
+        assert (r.diseaseFromSourceMappedId, r.drugFromSource, r.drugResponse, r.literature) == ("E1", "Some Class", "EFO_0020001", ["1", "3"])
+        assert [tuple(v) for v in r.biomarkers.geneticVariation] == [("SO_0001777", "2_15_A_G", "MLL:V1E")]
+        assert [tuple(v) for v in r.biomarkers.geneExpression] == [("GO_0010628", "x:over")]
+        assert [u.url[-4:] for u in r.urls] == ["NCT2"[-4:]]
