@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evidentia.plans import disorder_evidence, gene_models, genotypes, variant_views
+from evidentia.plans.molecules import drug_name_lookup
 from evidentia.session import work_path
 
 
@@ -127,3 +128,22 @@ def test_biomarkers_regroup_their_alterations(spark, small_base):
         assert [tuple(v) for v in r.biomarkers.geneticVariation] == [("SO_0001777", "2_15_A_G", "MLL:V1E")]
         assert [tuple(v) for v in r.biomarkers.geneExpression] == [("GO_0010628", "x:over")]
         assert [u.url[-4:] for u in r.urls] == ["NCT2"[-4:]]
+
+
+def test_direct_targets_stand_apart(spark, small_base):
+    molecules = spark.read.parquet(f"{small_base}/molecules.parquet")
+    known = drug_name_lookup(molecules).where("name is not null").orderBy("name").first()
+    # made-up annotation text
+    rows = [(1, "7_5_A_A,G", "text", "G1", [(known.name.upper(),), ("no such drug",)])]
+    schema = f"annotationId long, genotypeId string, {genotypes.TEXT} string, targetFromSourceId string, drugs array<struct<drugFromSource: string>>"
+    got = genotypes.annotated_genotypes(
+        spark.createDataFrame(rows, schema),
+        spark.createDataFrame([("text", ["made-up effect"])], f"{genotypes.TEXT} string, phenotypeText array<string>"),
+        spark.read.parquet(f"{small_base}/disease_terms.parquet"),
+        molecules,
+        spark.createDataFrame([([known.drugId], ["G1", "G2"], "x")], "chemblIds array<string>, targets array<string>, actionType string"),
+    ).collect()
+    assert {(r.isDirectTarget, r.variantId, r.phenotypeText, tuple(map(tuple, r.drugs))) for r in got} == {
+        (True, "7_5_A_G", "made-up effect", ((known.name, known.drugId),)),
+        (False, "7_5_A_G", "made-up effect", (("no such drug", None),)),
+    }
