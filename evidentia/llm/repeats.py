@@ -9,9 +9,13 @@ travel as one packed string to the minimiser's bucket, where they are sorted.
 2. Send the packed strings of the others. The filter is a bit map of fixed
    size: when it fills up, more strings travel, and results stay the same.
    Strings that a task meets again are known repeats: they are settled on the
-   spot, so a passage in a third of all texts sends one string a task.
+   spot, so a passage in a third of all texts sends few strings a task.
 3. In each bucket a resolver marks the windows that recur.
 
+A short phrase that many texts share stands in different surroundings, so its
+bucket would grow with the corpus. Windows of such common minimisers travel
+one by one, as fingerprints without text, and meet only their equals.
+
 Texts are addressed by their digest, so equal texts share one result, and
 repeated or missing ids do no harm.
 """
@@ -28,9 +32,11 @@ from pyspark.sql import functions as F
 
 from evidentia.llm.arrays import Tokens, cut_out, spread, text_slices
 from evidentia.llm.bitfilter import bit_filter, may_hold
+from evidentia.session import ensure_checkpoint_dir
 
 BLOCK_BYTES = 2 << 20
 KNOWN_LIMIT = 1 << 20
+COMMON = 4096  # strings of one minimiser that a task may hold together: about a block
 
 Tokenizer = Callable[[np.ndarray, np.ndarray], Tokens]
 Resolver = Callable[[Tokens, np.ndarray, int], np.ndarray]
@@ -70,54 +76,109 @@ def minimiser_runs(tokens: Tokens, window: int, gram: int) -> tuple[np.ndarray,
     return starts[at], np.diff(np.append(at, len(starts))), grams[low[at] & ((np.uint64(1) << bits) - np.uint64(1))]
 
 
-def _repeated_minimisers(texts: DataFrame, tokenize: Tokenizer, window: int, gram: int) -> Broadcast:
-    """Filter over the minimisers that occur more than once."""
+def _joined(starts: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place in ``starts``, length) of each run of consecutive windows of one text."""
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (np.diff(text) != 0)
+    at = np.flatnonzero(new)
+    return at, np.diff(np.append(at, len(starts)))
+
+
+class _Copies:
+    """Fingerprints of the strings that a task has met; both lists keep the latest only."""
+
+    def __init__(self):
+        self.once = self.known = np.zeros(0, np.uint64)
+
+    def meet(self, prints: np.ndarray, note: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(to send, repeated) of each string. Those in ``note`` are remembered from their first copy on.
+
+        A string is sent until two copies are known, so that copies elsewhere and the first one here find it.
+        """
+        value, head, group, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+        settled, again = np.isin(value, self.known), np.isin(value, self.once)
+        send = np.zeros(len(prints), bool)
+        send[head[~settled]] = True
+        repeated = settled | again | (times > 1)
+        self.known = np.concatenate((value[repeated & ~settled], self.known))[:KNOWN_LIMIT]
+        self.once = np.concatenate((value[~repeated & note[head]], self.once))[:KNOWN_LIMIT]
+        return send, repeated[group]
+
+
+def _repeated_minimisers(texts: DataFrame, tokenize: Tokenizer, window: int, gram: int) -> tuple[Broadcast, Broadcast]:
+    """Filters over the minimisers that occur more than once, and over the common ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 value, times = np.unique(minimiser_runs(tokenize(data, offsets), window, gram)[2], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(np.minimum(times, 2))], ["bucket", "times"])
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(times)], ["bucket", "times"])
 
     counts = texts.select("text").mapInArrow(count, "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times"))
-    return bit_filter(counts.filter("times > 1"), "bucket")
+    ensure_checkpoint_dir(texts.sparkSession)
+    repeated = counts.filter("times > 1").checkpoint()
+    return bit_filter(repeated, "bucket"), bit_filter(repeated.filter(F.col("times") > COMMON), "bucket")
 
 
-def repeated_spans(texts: DataFrame, tokenize: Tokenizer, resolve: Resolver, window: int, gram: int) -> DataFrame:
-    """(key, spans): for each text with repeated windows, the token ranges that they cover, unmerged.
+def dealt_windows(texts: DataFrame, tokenize: Tokenizer, window: int, gram: int) -> DataFrame:
+    """(bucket, key, start, windows, known, packed): windows that may recur, by the bucket where equal ones meet.
 
-    ``texts`` has a column ``text``. ``spans`` is an array of structs (lo, hi).
+    ``known`` windows recur for sure. Rows without packed text recur if their bucket has another such row.
     """
-    bits = _repeated_minimisers(texts, tokenize, window, gram)
+    bits, common = _repeated_minimisers(texts, tokenize, window, gram)
     names = ["bucket", "key", "start", "windows", "known", "packed"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.uint64)
+        strings, singles = _Copies(), _Copies()
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(0)):
                 tokens = tokenize(data, offsets)
                 start, size, bucket = minimiser_runs(tokens, window, gram)
                 open_ = may_hold(bits, bucket)
                 start, size, bucket = start[open_], size[open_], bucket[open_]
-                stop = start + size + window - 1
-                prints = tokens.prints(start, stop)
-                value, head, group, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
-                settled = np.isin(value, known)
-                send = np.zeros(len(start), bool)
-                send[head[~settled]] = True
-                repeated = (settled | (times > 1))[group]
-                known = np.concatenate((value[(times > 1) & ~settled], known))[:KNOWN_LIMIT]
+                prints = tokens.prints(start, start + size + window - 1)
+                split = may_hold(common, bucket)
+                send, known = strings.meet(prints, split)
+                split &= send
+                send &= ~split
+
+                group, place = spread(size[split])
+                single = start[split][group] + place
+                value = tokens.prints(single, single + window)
+                alone, found = singles.meet(value, np.ones(len(value), bool))
+                found = np.flatnonzero(found & ~known[split][group])
+                at, length = _joined(single[found], np.searchsorted(tokens.first, single[found], "right"))
+                found = found[at]
+
+                whole = send | known
+                bucket = np.where(send, bucket, prints + start.astype(np.uint64))[whole]
+                bucket = np.concatenate((bucket, value[found] + single[found].astype(np.uint64), value[alone]))
+                start = np.concatenate((start[whole], single[found], single[alone]))
+                size = np.concatenate((size[whole], length, np.ones(alone.sum(), int)))
+                known = np.concatenate((known[whole], np.ones(len(found), bool), np.zeros(alone.sum(), bool)))
+                send = np.concatenate((send[whole], np.zeros(len(start) - whole.sum(), bool)))
+
                 text = np.searchsorted(tokens.first, start, "right") - 1
                 keys = batch.column(1).take(pa.array(row + text))
-                lo, hi = tokens.byte_range(start, stop)
-                hi = np.where(send, hi, lo)
-                bucket = np.where(send, bucket, prints + start.astype(np.uint64)).view(np.int64)
-                columns = [bucket, keys, (start - tokens.first[text]).astype(np.int32), size.astype(np.int32), repeated]
-                yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in columns), cut_out(data, lo, hi)], names)
+                lo, hi = tokens.byte_range(start, start + size + window - 1)
+                columns = [bucket.view(np.int64), keys, (start - tokens.first[text]).astype(np.int32), size.astype(np.int32), known]
+                yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in columns), cut_out(data, lo, np.where(send, hi, lo))], names)
+
+    return texts.select("text", "key").mapInArrow(pack, "bucket long, key binary, start int, windows int, known boolean, packed binary")
+
+
+def repeated_spans(texts: DataFrame, tokenize: Tokenizer, resolve: Resolver, window: int, gram: int) -> DataFrame:
+    """(key, spans): for each text with repeated windows, the token ranges that they cover, unmerged.
+
+    ``texts`` has a column ``text``. ``spans`` is an array of structs (lo, hi).
+    """
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         start, size = rows["start"].to_numpy(), rows["windows"].to_numpy()
-        repeated, sent = rows["known"].to_numpy(), pa.compute.binary_length(rows["packed"]).to_numpy() > 0
+        repeated, sent = np.array(rows["known"]), pa.compute.binary_length(rows["packed"]).to_numpy() > 0
+        bare = np.flatnonzero(~sent)
+        equal = np.diff(rows["bucket"].to_numpy()[bare]) == 0
+        repeated[bare[1:][equal]] = repeated[bare[:-1][equal]] = True
         whole = np.flatnonzero(repeated)
         owner, lo, hi = [whole], [start[whole]], [start[whole] + size[whole] + window - 1]
         packed = rows["packed"].combine_chunks()
@@ -129,10 +190,7 @@ def repeated_spans(texts: DataFrame, tokenize: Tokenizer, resolve: Resolver, win
             row = np.searchsorted(tokens.first, begins, "right") - 1
             hit &= ~repeated[row] & sent[row]
             begins, row = begins[hit], row[hit]
-            new = np.ones(len(begins), bool)
-            new[1:] = (np.diff(begins) != 1) | (np.diff(row) != 0)
-            at = np.flatnonzero(new)
-            length = np.diff(np.append(at, len(begins)))
+            at, length = _joined(begins, row)
             base = start[row[at]] + begins[at] - tokens.first[row[at]]
             owner.append(row[at])
             lo.append(base)
@@ -153,14 +211,17 @@ def repeated_spans(texts: DataFrame, tokenize: Tokenizer, resolve: Resolver, win
             cut = int(np.searchsorted(bucket, bucket[-1], "left"))  # the last bucket may go on
             if cut:
                 yield settle(table.slice(0, cut))
-                held = table.slice(cut).to_batches()
-                size = sum(x.nbytes for x in held)
+            rest = table.slice(cut)
+            if len(rest) > 1 and not pa.compute.max(pa.compute.binary_length(rest["packed"])).as_py():
+                yield settle(rest)  # all are equal; one stays for those that follow, and counts once in the set
+                rest = rest.slice(0, 1)
+            held = rest.to_batches()
+            size = sum(x.nbytes for x in held)
         if held and sum(len(x) for x in held):
             yield settle(pa.Table.from_batches(held))
 
     return (
-        texts.select("text", "key")
-        .mapInArrow(pack, "bucket long, key binary, start int, windows int, known boolean, packed binary")
+        dealt_windows(texts, tokenize, window, gram)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(buckets, "key binary, lo int, hi int")

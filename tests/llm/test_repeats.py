@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from evidentia.llm.arrays import byte_tokens
+from evidentia.llm import repeats
+from evidentia.llm.arrays import byte_tokens, word_tokens
 from evidentia.llm.suffix_dedup import COVER, PERIOD, remove_repeated_bytes, repeated_suffixes
 from evidentia.llm.substring_dedup import remove_repeated_words
 from tests.llm import brute
@@ -49,3 +50,26 @@ def test_many_middles_between_equal_ends():
     first = np.arange(len(blobs) + 1) * 220
     hit = repeated_suffixes(byte_tokens(data, first), first[:-1], 220)
     assert np.flatnonzero(hit).tolist() == [3, 30, 40, 41]
+
+
+@pytest.mark.parametrize(("operator", "tokenize", "window", "gram"), [(remove_repeated_bytes, byte_tokens, 200, 48), (remove_repeated_words, word_tokens, 35, 8)])
+def test_no_bucket_grows_with_a_common_phrase(spark, monkeypatch, operator, tokenize, window, gram):
+    # made-up texts: one phrase in all of them, between words of their own; some also share more around it
+    monkeypatch.setattr(repeats, "COMMON", 20)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 1 << 12)
+    rng = np.random.default_rng(3)
+    phrase = "all rights reserved by the owners of this page and its parts in every land"
+    longer = " ".join(f"more{i}" for i in range(60))
+    texts = []
+    for i in range(300):
+        before, after = (" ".join(f"w{x}" for x in rng.integers(0, 10**6, 50)) for _ in range(2))
+        texts.append(f"{before} {phrase} {longer if i % 7 == 0 else ''} {after}")
+    docs = rows(spark, texts)
+    dealt = repeats.dealt_windows(docs.select("text", repeats.text_key().alias("key")), tokenize, window, gram)
+    held = dealt.filter("length(packed) > 0").groupBy("bucket").count().agg({"count": "max"}).first()[0]
+    assert (held or 0) <= 20
+
+    parts = [t.encode() if operator is remove_repeated_bytes else brute.WORD.findall(t) for t in texts]
+    want = {i: (n, s) for i, (_, n, s) in enumerate(brute.without_repeats(parts, window))}
+    assert {i: x[2:] for i, x in found(operator(docs)).items()} == want
+    assert sum(n for n, _ in want.values()) > 0
