@@ -1,7 +1,9 @@
 """Judge URLs by host and path rules, and by boosted trees where no rule fits.
 
-The trees read lexical features only and learn from the URLs that the rules
-label. Everything runs as DataFrame expressions.
+The trees read lexical features only and learn which URLs the rules block among
+all URLs. Rules often name only what to block under a host suffix; the other URLs
+there count as not blocked, so that the suffix alone is no evidence against them.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -102,34 +104,43 @@ def judge_urls(
     """``pages`` plus ``judged``: struct (host, path, rule, verdict).
 
     A rule fits its host and all subdomains when the URL's path starts with the
-    rule's; the longest wins. Other URLs get the verdict of boosted trees trained
-    on at most ``sample`` of the URLs that rules label, picked by hash. If the
-    labelled URLs all have one verdict, the others get it too; without any
-    labelled URL they are allowed. Null URLs and those without ``://`` have an
-    empty host and path. Repeated rows are judged alike.
+    rule's; the longest wins. Boosted trees block another URL if rules block most
+    of the URLs like it. They learn from at most ``sample`` URLs, picked by hash
+    from one half of all, half of them blocked ones, weighted by their number.
+    The shares of the host suffixes come from the other half, so no URL
+    is learned with its own label. Without blocked URLs to learn from, the others
+    are allowed. Null URLs and those without ``://`` have an empty host and path.
+    Repeated rows are judged alike.
     """
     rows = pages.select(*(F.col(c).alias(f"__{c}") for c in pages.columns), F.col("url"))
     rows = rows.withColumns({"host": url_host("url"), "path": url_path("url")}).withColumn("found", matching_rule(rules))
-    labelled = rows.filter("found is not null").withColumn("label", (F.col("found.verdict") == "block").cast("double"))
-    counts = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")).first()
+    rows = rows.withColumn("label", F.coalesce(F.col("found.verdict") == "block", F.lit(False)).cast("double"))
+    half = F.pmod(F.xxhash64(F.lit(seed), "url"), F.lit(2))
+    known, learned = rows.filter(half == 0), rows.filter(half == 1)
+    counts = learned.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")).first()
 
+    other = F.lit("allow")
     if 0 < counts.blocked < counts.n:
-        suffixes = labelled.groupBy(F.substring_index("host", ".", -1).alias("__suffix")).agg(
-            (F.count("*") / counts.n).alias("suffix_share"),
-            ((F.sum("label") + counts.blocked / counts.n) / (F.count("*") + 1)).alias("suffix_blocked"),
+        total = known.agg(F.count("*").alias("n"), F.coalesce(F.avg("label"), F.lit(0.0)).alias("blocked")).first()
+        suffixes = known.groupBy(F.substring_index("host", ".", -1).alias("__suffix")).agg(
+            (F.count("*") / max(1, total.n)).alias("suffix_share"),
+            ((F.sum("label") + total.blocked) / (F.count("*") + 1)).alias("suffix_blocked"),
         )
 
         def featured(urls: DataFrame) -> DataFrame:
             joined = lexical_features(urls).join(suffixes, F.col("suffix") == F.col("__suffix"), "left")
-            filled = joined.fillna({"suffix_share": 0.0, "suffix_blocked": counts.blocked / counts.n})
+            filled = joined.fillna({"suffix_share": 0.0, "suffix_blocked": total.blocked})
             return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(filled)
 
-        chosen = labelled.select("url", "host", "path", "label").orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(sample)
-        model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, maxBins=32).fit(featured(chosen))
+        def chosen(label: float, n: float) -> DataFrame:
+            most = sample // 2
+            picked = learned.filter(F.col("label") == label).orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(most)
+            return picked.select("url", "host", "path", "label", F.lit(max(1.0, n / most)).alias("weight"))
+
+        examples = chosen(1.0, counts.blocked).union(chosen(0.0, counts.n - counts.blocked))
+        model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, maxBins=32, minInstancesPerNode=10, weightCol="weight").fit(featured(examples))
         rows = model.transform(featured(rows))
         other = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
-    else:
-        other = F.lit("block" if counts.blocked else "allow")
     verdict = F.coalesce(F.col("found.verdict"), other)
     judged = F.struct("host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"))
     return rows.select(*(F.col(f"__{c}").alias(c) for c in pages.columns), judged.alias("judged"))

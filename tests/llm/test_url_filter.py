@@ -37,6 +37,15 @@ def test_trees_learn_from_labelled_urls(spark):
     assert got == {"http://ab.else.test/p/3": "allow", "http://x791900y55z77.else.test/p/4": "block"}
 
 
+def test_suffix_with_block_rules_only_is_no_evidence(spark):
+    # made-up hosts: alike under both suffixes, and rules block one language of one suffix
+    rows = [(f"http://site{i % 17}.{'net' if i % 3 else 'org'}/{'es' if i % 4 == 0 else 'en'}/{i}",) for i in range(1200)]
+    rows += [(f"http://site{i % 17}.com/en/{i}",) for i in range(300)]
+    judged = judge_urls(spark.createDataFrame(rows, "url string"), (("com/", "allow"), ("net/es/", "block")))
+    others = judged.filter("judged.rule is null").groupBy("judged.verdict").count().collect()
+    assert [r.verdict for r in others] == ["allow"]
+
+
 def test_without_labels(spark):
     assert judge_urls(spark.createDataFrame([], "url string")).collect() == []
     assert judge_urls(spark.createDataFrame([("http://a.org/",)], "url string")).first().judged.verdict == "allow"
