@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evidentia.llm import jaccard_join, mixing, pieces, quality, suffix_dedup
+from evidentia.llm.repeats import text_key
 from evidentia.session import work_path
 
 
@@ -21,17 +22,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one that names the group.
+    """One document of each group of near duplicates: the one with the smallest id, and of its texts one.
 
-    Of rows with that id, one stays. Of documents without an id, one of each text stays.
+    Different texts may share an id or have none, so a document is known by id and text together.
     """
-    named = near_duplicate_ids(docs).join(docs, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null").dropDuplicates(["text"]))
+    name = F.concat(F.when(F.col("doc_id").isNull(), F.lit(b"\x01")).otherwise(F.lit(b"\x00")), _ordered_bytes("doc_id"), text_key())
+    named = docs.withColumn("__name", name)
+    groups = jaccard_join.near_duplicate_groups(named.select("text", F.col("__name").alias("doc_id")))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("__name")).distinct()
+    return named.join(first, "__name").dropDuplicates(["__name"]).select(*docs.columns)
 
 
-def near_duplicate_ids(docs: DataFrame) -> DataFrame:
-    """Ids that name a group of near duplicates."""
-    return jaccard_join.near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
+def _ordered_bytes(column: str) -> Column:
+    """Eight bytes of a long column that sort as its values do; null is zero."""
+    return F.unhex(F.lpad(F.hex(F.coalesce(F.col(column), F.lit(0)).bitwiseXOR(F.lit(-(2**63)))), 16, "0"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -250,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Documents are linked when their sets of distinct 5-word n-grams, ASCII letters
     in lower case, have a Jaccard similarity of 0.75 or more. Null, empty and
     blank texts have no n-grams and link with nothing. Rows with equal texts are
-    linked. A null doc_id is larger than any other.
+    linked. A null doc_id is larger than any other. doc_id may have any type with an order.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +260,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             columns = [batch.column(1).slice(row, len(node)), pa.array(size), pa.array(node), pa.array(bodies, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "__node", "members"])
 
-    schema = "doc_id long, n_shingles long, __node long, members binary"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, __node long, members binary"
     ids = docs.select("text", "doc_id").mapInArrow(measure, schema).checkpoint()
     small = ids.filter("members is not null").select(F.col("__node").alias("node"), "members").dropDuplicates(["node"])
     labels = components(set_links(docs, small)).withColumnRenamed("node", "__node")

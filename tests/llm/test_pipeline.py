@@ -20,6 +20,21 @@ def test_each_stage_takes_effect(spark, odd_base):
         docs = result
         counts.append(docs.count())
         if name == "n-gram Jaccard join":
-            assert docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").count() == 0
+            assert docs.groupBy("doc_id", "text").count().filter("count > 1").count() == 0
     assert counts[0] > counts[1] > counts[2] >= counts[3] and counts[4] == counts[5] > 0
     assert docs.filter("size(pieces) = 0").count() == 0
+
+
+def test_one_of_each_group_whatever_the_ids(spark):
+    # made-up texts of numbered words; a near copy differs in its last word
+    def text(k, end="end"):
+        return " ".join(f"t{k}w{i}" for i in range(60)) + f" {end}"
+
+    rows = [(7, text(0)), (7, text(1)), (7, text(2)), (7, text(2)), (-3, text(2, "copy")), (9, text(1, "copy"))]
+    rows += [(None, text(3)), (None, text(3, "copy")), (None, text(0, "copy")), (None, text(4)), (1, ""), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    third = [r for r in got if r[1].startswith("t3w")]
+    assert len(third) == 1 and third[0] in rows
+    want = [(7, text(0)), (7, text(1)), (-3, text(2, "copy")), (None, text(4)), (1, ""), (2, "")]
+    assert sorted(map(str, got)) == sorted(map(str, want + third))
