@@ -28,6 +28,7 @@ from evidentia.llm.arrays import Tokens, mix, order_within, spread, text_slices,
 from evidentia.llm.bitfilter import bit_filter, may_hold
 from evidentia.llm.components import components
 from evidentia.llm.features import LOWER
+from evidentia.llm.stored import discard, stored
 
 WORDS = 5
 HEAVY = 16
@@ -150,7 +151,7 @@ def _list_entries(docs: DataFrame) -> DataFrame:
     ``shared`` bounds how many members of the set occur in any other, ``rest``
     counts the members from this one on in the common order.
     """
-    found = _frequencies(docs).checkpoint()
+    found = stored(_frequencies(docs), "frequencies")
     repeated, heavy = bit_filter(found, "member"), bit_filter(found.filter("heavy"), "member")
     least = BOUNDARY + 1 - _deletions(BOUNDARY + 1)
 
@@ -214,10 +215,13 @@ def set_links(docs: DataFrame, small: DataFrame) -> DataFrame:
 
     ``small`` has the sets up to the boundary as node and members.
     """
-    links = _subset_links(small).checkpoint()
-    labelled = entries = _list_entries(docs).select("member", F.struct("node", "size", "shared", "rest").alias("own"), F.col("node").alias("label")).checkpoint()
-    met = entries.groupBy("member").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    sets = _packed_sets(docs, entries.join(met, "member", "left_semi").select("label").distinct().toDF("node")).checkpoint()
+    links = stored(_subset_links(small), "links")
+    own = F.struct("node", "size", "shared", "rest").alias("own")
+    every = stored(_list_entries(docs).select("member", own, F.col("node").alias("label")), "entries")
+    met = every.groupBy("member").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    labelled = stored(every.join(met, "member", "left_semi"), "entries")
+    discard(every)
+    sets = stored(_packed_sets(docs, labelled.select("label").distinct().toDF("node")), "sets")
     for turn in range(STAR_ROUNDS + 1):
         # the set with the fewest members of its own is nearest to the others
         lone = (F.col("own.size") - F.col("own.shared")) / F.col("own.size")
@@ -236,11 +240,16 @@ def set_links(docs: DataFrame, small: DataFrame) -> DataFrame:
             one = open_.select("member", "own", "label")
             met = one.join(one.toDF("member", "other", "other_label"), "member").filter("label < other_label").filter(_may_link("own", "other", "rest"))
             pairs = met.select(F.col("own.node").alias("a"), F.col("other.node").alias("b")).distinct()
-        links = links.union(_checked(sets, pairs.checkpoint())).checkpoint()
+        pairs = stored(pairs, "pairs")
+        links = links.union(stored(_checked(sets, pairs), "links"))
+        discard(pairs)
         if turn < STAR_ROUNDS:
+            # lists whose sets all have one label stay closed
             known = components(links).withColumnRenamed("label", "found")
-            labelled = entries.join(known, F.col("own.node") == F.col("node"), "left").select("member", "own", F.coalesce("found", "own.node").alias("label"))
-            labelled = labelled.checkpoint()
+            last, moved = labelled, open_.join(known, F.col("own.node") == F.col("node"), "left")
+            labelled = stored(moved.select("member", "own", F.coalesce("found", "own.node").alias("label")), "entries")
+            discard(last)
+    discard(labelled, sets)
     return links
 
 
@@ -261,7 +270,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "__node", "members"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, __node long, members binary"
-    ids = docs.select("text", "doc_id").mapInArrow(measure, schema).checkpoint()
+    ids = stored(docs.select("text", "doc_id").mapInArrow(measure, schema), "sets")
     small = ids.filter("members is not null").select(F.col("__node").alias("node"), "members").dropDuplicates(["node"])
     labels = components(set_links(docs, small)).withColumnRenamed("node", "__node")
     least = ids.filter("n_shingles > 0").groupBy("__node").agg(F.min("doc_id").alias("least")).join(labels, "__node", "left")

@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evidentia.llm.arrays import Tokens, mix, spread
+from evidentia.llm.arrays import Tokens, mix, spread, text_slices
 
 SPACE = "▁"
-CACHED_UNITS = 1_000_000
-BLOCK_CHARACTERS = 1 << 20
+CACHED_UNITS = 500_000
+SLICE = 1 << 19  # bytes encoded, or ids decoded, together; a longer text goes alone
+UNIT_CHARACTERS = 1 << 17  # characters indexed together, cut between units
 _PAIR_BITS = 22
 
 
@@ -167,6 +168,19 @@ class Encoder:
             token[lone[row]] = raw.astype(np.int64) + self.first_byte
         return token.astype(np.int32), np.bincount(unit, minlength=len(first) - 1)
 
+    def _encode_fresh(self, points: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_encode_units` for the units begin:end of ``points``, a bounded number of characters at a time."""
+        total = np.concatenate(([0], np.cumsum(end - begin)))
+        ids, sizes, done = [], [], 0
+        while done < len(begin):
+            stop = max(done + 1, int(np.searchsorted(total, total[done] + UNIT_CHARACTERS, "right")) - 1)
+            group, place = spread(end[done:stop] - begin[done:stop])
+            part = self._encode_units(points[begin[done:stop][group] + place], total[done : stop + 1] - total[done])
+            ids.append(part[0])
+            sizes.append(part[1])
+            done = stop
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(all piece ids, number of ids of each text)."""
         marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
@@ -184,9 +198,7 @@ class Encoder:
             self._forget()
         fresh = ~np.isin(value, self.known, assume_unique=True)
         if fresh.any():
-            begin, end = first[head[fresh]], first[head[fresh] + 1]
-            group, place = spread(end - begin)
-            ids, sizes = self._encode_units(points[begin[group] + place], np.concatenate(([0], np.cumsum(end - begin))))
+            ids, sizes = self._encode_fresh(points, first[head[fresh]], first[head[fresh] + 1])
             offsets = len(self.flat) + np.cumsum(sizes) - sizes
             self.flat = np.concatenate((self.flat, ids))
             self.known = np.concatenate((self.known, value[fresh]))
@@ -209,18 +221,13 @@ def encode_column(text: str, vocabulary: Vocabulary) -> Column:
         if vocabulary.digest not in _encoders:
             _encoders.clear()
             _encoders[vocabulary.digest] = Encoder(vocabulary)
-        parts, sizes, texts, held = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [], 0
-        for t in [*column.fill_null("").to_pylist(), None]:
-            if t is None or held > BLOCK_CHARACTERS:
-                ids, size = _encoders[vocabulary.digest].encode(texts)
-                parts.append(ids)
-                sizes.append(size)
-                texts, held = [], 0
-            if t is not None:
-                texts.append(t)
-                held += len(t)
-        offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
+        parts, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for row, _, offsets in text_slices(column, SLICE):
+            ids, size = _encoders[vocabulary.digest].encode(column.slice(row, len(offsets) - 1).fill_null("").to_pylist())
+            parts.append(ids)
+            sizes.append(size)
+        ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
 
     return encode.asNondeterministic()(text)  # else a plan that uses the ids twice encodes twice
 
@@ -233,8 +240,7 @@ def decode_column(ids: str, vocabulary: Vocabulary) -> Column:
 
     table = pa.array(bodies, pa.large_binary())
 
-    @F.arrow_udf("string")
-    def decode(column: pa.Array) -> pa.Array:
+    def decoded(column: pa.Array) -> pa.Array:
         flat = table.take(column.flatten())
         starts = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))))
         ends = np.frombuffer(flat.buffers()[1], np.int64)[: len(flat) + 1][starts]
@@ -245,6 +251,16 @@ def decode_column(ids: str, vocabulary: Vocabulary) -> Column:
             texts = pa.array([x.as_py().decode("utf-8", "replace") for x in whole], pa.string())
         return pc.utf8_slice_codeunits(texts, 1)  # without the leading space that encoding adds
 
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        total = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))))
+        texts, row = [pa.array([], pa.string())], 0
+        while row < len(column):
+            stop = max(row + 1, int(np.searchsorted(total, total[row] + SLICE, "right")) - 1)
+            texts.append(decoded(column.slice(row, stop - row)))
+            row = stop
+        return pa.concat_arrays(texts)
+
     return decode(ids)
 
 
