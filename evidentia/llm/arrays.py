@@ -8,6 +8,7 @@ values, read from prefix sums, so any range of tokens costs three operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ _BASE = 0x9E3779B97F4A7C17
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -70,6 +72,13 @@ class Tokens:
         return self._begin[start], self._end[stop - 1]
 
 
+def _give_back() -> None:
+    """Return freed memory to the system, as workers live on through later tasks and stages."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, text offsets) of consecutive texts of at most ``limit`` bytes together; null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -83,6 +92,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
+    _give_back()
 
 
 def byte_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
