@@ -55,11 +55,9 @@ def most_severe_term(text: str | Column, ranks: Mapping[str, tuple[int, str]]) -
 
 
 def publication_ids(text: str | Column) -> Column:
-    """Distinct numbers at the start of the text or after ``PMID`` or ``PubMed``; drops 0 and over 8 digits."""
-    t = _c(text)
-    lead = F.regexp_extract_all(t, F.lit(r"^\s*(\d+)"), 1)
-    tagged = F.regexp_extract_all(t, F.lit(r"(?i)(?:PMID|PubMed)\W*(\d+)"), 1)
-    ids = F.array_distinct(F.concat(lead, tagged))
+    """Distinct numbers at the start of the text or after ``PMID`` or ``PubMed``, also whole lists; drops 0 and over 8 digits."""
+    lists = F.regexp_extract_all(_c(text), F.lit(r"(?i)(?:^\s*|(?:PMID|PubMed)\W*)(\d+(?:\s*[,;]\s*\d+)*)"), 1)
+    ids = F.array_distinct(F.flatten(F.transform(lists, lambda x: F.regexp_extract_all(x, F.lit(r"\d+"), 0))))
     return F.filter(ids, lambda x: (F.length(x) <= 8) & (x.try_cast("long") != 0))
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evidentia import tables
+from evidentia.operators.rules import first_broken, write_passing
 from evidentia.plans.burden_evidence import provider_set
+from evidentia.session import work_path
 
 # The paper behind the priority scores, by PubMed id.
 PRIORITY_PAPER = "38215750"
@@ -85,10 +88,27 @@ def dependency_evidence(scores: DataFrame, models: DataFrame, tissues: DataFrame
     )
 
 
+def study_rules(project_prefix: str) -> dict[str, Column]:
+    """What makes a row of the study sheet unusable, in the order in which it is checked."""
+    return {
+        "missing study id": F.col("studyId").isNull(),
+        "missing disease": F.col("diseases").isNull(),
+        "missing data file": F.col("dataFile").isNull(),
+        "invalid project": ~F.coalesce(F.col("projectId").startswith(project_prefix), F.lit(False)),
+    }
+
+
 def valid_studies(studies: DataFrame, project_prefix: str) -> DataFrame:
     """Study-sheet rows with an id, diseases, a data file and a project of the partnership."""
-    filled = " and ".join(f"{c} is not null" for c in ("studyId", "diseases", "dataFile"))
-    return studies.where(filled).where(F.col("projectId").startswith(project_prefix)).distinct()
+    return studies.where(first_broken(study_rules(project_prefix)).isNull()).distinct()
+
+
+def mark_essential(genes: DataFrame, essentials: DataFrame, matrices: DataFrame) -> DataFrame:
+    """(id, approvedSymbol, isEssential): true for listed genes with a measured effect in some cell line, else null."""
+    symbol = F.substring_index("gene", " (", 1).alias("approvedSymbol")
+    measured = matrices.where("matrix = 'geneEffect'").select(F.inline("values")).where("value is not null").select(symbol).distinct()
+    marked = essentials.select(symbol).distinct().join(measured, "approvedSymbol", "left_semi").withColumn("isEssential", F.lit(True))
+    return genes.join(marked, "approvedSymbol", "left").select("id", "approvedSymbol", "isEssential")
 
 
 def screen_hits(results: DataFrame, studies: DataFrame, file: str) -> DataFrame:
@@ -148,6 +168,18 @@ def replicated_screen_evidence(studies: DataFrame, results: DataFrame, project_p
     )
 
 
+def partner_study_checks(spark: SparkSession, base: str) -> DataFrame:
+    """What each rule drops from the partner screens' study sheet; the rows that pass are written to the work folder."""
+    sheet = provider_set(spark, base, "cell_records", "partner_studies")
+    return write_passing(sheet, study_rules("PRJ"), "studyId", work_path(spark, "partner-studies"))
+
+
+def target_essentiality(spark: SparkSession, base: str) -> DataFrame:
+    """The gene index with a mark on genes that cells need to survive."""
+    sets = (provider_set(spark, base, "cell_records", s) for s in ("essential_genes", "cell_line_matrices"))
+    return mark_essential(tables.read(spark, base, "gene_targets"), *sets)
+
+
 def gene_essentiality(spark: SparkSession, base: str) -> DataFrame:
     """Gene effect, expression and mutations of every gene, nested by tissue."""
     return essentiality(*(provider_set(spark, base, "cell_records", s) for s in ("cell_line_matrices", "cell_models", "tissue_mapping", "essential_genes")))

@@ -61,6 +61,17 @@ def genes_of_documents(files: DataFrame, content: str = "content") -> DataFrame:
     )
 
 
+def gene_names(files: DataFrame, content: str = "content") -> DataFrame:
+    """(id, name) of every gene in JSON documents (one a row), wherever it lies; a gene without id is left out."""
+    document = F.from_json(content, "struct<genes: array<struct<id: string, name: string>>>", {"mode": "FAILFAST"})
+    return files.where(F.col(content).isNotNull()).select(F.inline(document["genes"])).where("id is not null").distinct()
+
+
+def gene_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """Id and name of every gene in the delivered JSON documents."""
+    return gene_names(spark.read.parquet(f"{base}/gene_files.parquet"))
+
+
 def gene_models(spark: SparkSession, base: str) -> DataFrame:
     """Gene models of all delivered JSON documents."""
     return genes_of_documents(spark.read.parquet(f"{base}/gene_files.parquet"))

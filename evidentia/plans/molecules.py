@@ -207,8 +207,8 @@ def describe_drug(drug_type: F.Column, stage: F.Column, approved: F.Column, inve
     )
 
 
-def drug_index_from(molecules: DataFrame, reports: DataFrame, mechanisms: DataFrame, terms: DataFrame) -> DataFrame:
-    """Molecules with a clinical report or a mechanism, with best stage, indications and a description."""
+def drug_index_from(molecules: DataFrame, reports: DataFrame, mechanisms: DataFrame, terms: DataFrame, probes: DataFrame) -> DataFrame:
+    """Molecules with a clinical report, a mechanism or a chemical probe, with best stage, indications and a description."""
     from evidentia.plans.clinical import mechanism_pairs
 
     idx = molecule_index_from(molecules)
@@ -220,7 +220,8 @@ def drug_index_from(molecules: DataFrame, reports: DataFrame, mechanisms: DataFr
         idx.join(reported, "id", "left")
         .join(with_mechanism, "id", "left")
         .join(indications, "id", "left")
-        .where(F.col("maximumClinicalStage").isNotNull() | F.col("_mech").isNotNull())
+        .join(probes.select(F.col("chemblId").alias("id"), F.lit(True).alias("_probe")).distinct(), "id", "left")
+        .where(F.coalesce("maximumClinicalStage", F.col("_mech").cast("string"), F.col("_probe").cast("string")).isNotNull())
     )
     ind = F.coalesce("indications", F.array())
     approved = F.array_sort(F.array_distinct(F.transform(
@@ -245,12 +246,13 @@ def drug_index_from(molecules: DataFrame, reports: DataFrame, mechanisms: DataFr
 
 
 def drug_index(spark: SparkSession, base: str) -> DataFrame:
-    """The drug index: molecules with reports or mechanisms, best stage, indications and a description."""
+    """The drug index: molecules with reports, mechanisms or probes, best stage, indications and a description."""
     return drug_index_from(
         tables.read(spark, base, "molecules"),
         tables.read(spark, base, "clinical_reports"),
         tables.read(spark, base, "drug_mechanisms"),
         tables.read(spark, base, "disease_terms"),
+        tables.read(spark, base, "curated_records").select("probes.chemblId"),
     )
 
 

@@ -23,6 +23,7 @@ from evidentia.sources.writers import write_json_lines
 
 IS_A = "is_a"
 PART_OF_SUFFIX = "BFO_0000050"
+REPLACED_BY = "IAO_0100001"
 THERAPEUTIC_AREA_SUBSET = '"therapeutic_area"'
 
 # Prefix ranks for choosing among live terms with the same label: lowest wins.
@@ -360,13 +361,23 @@ def index_from(terms: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def without_duplicates(terms: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Terms without the losers of each shared label, and edges that lead to the winners instead."""
+    """Terms in which the winner of each shared label replaces the others, and edges that lead to the winners instead.
+
+    A term that an earlier one names as its replacement passes that on to its own winner.
+    """
     iris = live_terms(terms).select("id", "iri")
-    losers = merge_duplicates(terms).where(~F.col("isWinner")).join(iris, "id").select(F.col("iri").alias("_from"), "winnerId")
-    moved = losers.join(iris, F.col("winnerId") == F.col("id")).select("_from", F.col("iri").alias("_to"))
+    losers = merge_duplicates(terms).where(~F.col("isWinner")).join(iris, "id").select(F.col("iri").alias("_from"), F.col("id").alias("_loser"), "winnerId")
+    moved = losers.join(iris, F.col("winnerId") == F.col("id")).select("_from", "_loser", F.col("iri").alias("_to"))
     for end in ("sub", "obj"):
-        edges = edges.join(moved, F.col(end) == F.col("_from"), "left").withColumn(end, F.coalesce("_to", end)).drop("_from", "_to")
-    return terms.join(moved, terms["id"] == moved["_from"], "left_anti"), edges.where("sub != obj").distinct()
+        edges = edges.join(moved.drop("_loser"), F.col(end) == F.col("_from"), "left").withColumn(end, F.coalesce("_to", end)).drop("_from", "_to")
+    heirs = replacements(terms).join(moved, F.col("replacementId") == F.col("_loser")).select(F.col("id").alias("_old"), "_to")
+    heirs = terms.select(F.col("id").alias("_from")).join(heirs, short_id("_from") == F.col("_old")).select("_from", "_to")
+    successor = F.array(F.struct(F.lit(REPLACED_BY).alias("pred"), F.col("_to").alias("val")))
+    meta = F.coalesce("meta", F.from_json(F.lit("{}"), terms.schema["meta"].dataType))
+    replaced = meta.withField("deprecated", F.lit(True)).withField("basicPropertyValues", successor)
+    marked = terms.join(moved.drop("_loser").unionByName(heirs), F.col("id") == F.col("_from"), "left")
+    marked = marked.withColumn("meta", F.when(F.col("_to").isNotNull(), replaced).otherwise(F.col("meta")))
+    return marked.select(*terms.columns), edges.where("sub != obj").distinct()
 
 
 def disease_index(spark: SparkSession, base: str) -> DataFrame:

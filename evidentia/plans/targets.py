@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from evidentia import tables
 from evidentia.functions.columns import STAGE_SCORES, literal_map
+from evidentia.operators.merge import merge_by_rank
 from evidentia.plans.burden_evidence import provider_set
+from evidentia.plans.cell_lines import mark_essential
 from evidentia.plans.curated import chemical_probes
 from evidentia.plans.evidence import cancer_roles, target_lookup
+from evidentia.plans.gene_models import gene_models
 from evidentia.plans.safety import target_safety
 
 # Tractability modalities and the facet column each one fills.
@@ -83,29 +86,59 @@ def tractability_facets(spark: SparkSession, base: str) -> DataFrame:
     return tractability_facets_from(tables.read(spark, base, "gene_targets"))
 
 
-def target_index_from(genes: DataFrame) -> DataFrame:
-    """The gene index: naming, biotype, protein ids, cancer role, class and tractability facets."""
+def gene_descriptions(genes: DataFrame) -> DataFrame:
+    """Naming, biotype, protein ids, cancer role, class and tractability facets of the gene table."""
     roles = cancer_roles(genes).withColumnRenamed("role", "cancerRole")
-    facets = class_facets(genes).join(tractability_facets_from(genes), "targetId")
-    base = genes.select(
-        "id",
-        "approvedSymbol",
-        "approvedName",
-        "biotype",
-        "proteinIds",
-        F.array_sort(F.array_distinct(F.transform("proteinIds", lambda p: p["id"]))).alias("proteinAccessions"),
-        "hallmarks",
-        "tractability",
-        "targetClass",
+    facets = class_facets(genes).join(tractability_facets_from(genes), "targetId").join(roles, "targetId", "left")
+    columns = ("id", "approvedSymbol", "approvedName", "biotype", "proteinIds", "hallmarks", "tractability", "targetClass")
+    accessions = F.array_sort(F.array_distinct(F.transform("proteinIds", lambda p: p["id"]))).alias("proteinAccessions")
+    return genes.select(*columns, accessions).join(facets.withColumnRenamed("targetId", "id"), "id", "left")
+
+
+def gene_locations(models: DataFrame) -> DataFrame:
+    """Place, transcripts and names of gene models, in the words of the index."""
+    place = F.struct("chromosome", F.col("start").alias("start"), F.col("end").alias("end"), "strand").alias("genomicLocation")
+    transcripts = F.array_sort(F.transform("transcripts", lambda t: t["id"])).alias("transcriptIds")
+    return models.select("id", "approvedSymbol", "biotype", F.col("description").alias("approvedName"), place, transcripts)
+
+
+def gene_constraints(annotations: DataFrame) -> DataFrame:
+    """Locations in the cell, constraint rank, homologues, enabling package and tissues of annotated genes."""
+    return annotations.select(
+        "id", "subcellularLocations", F.col("lofRank").alias("constraintRank"), "homologues", "enablingPackage", "tissueSpecificity", "tissueDistribution"
     )
-    return base.join(roles, base["id"] == roles["targetId"], "left").drop("targetId").join(
-        facets, base["id"] == facets["targetId"], "left"
-    ).drop("targetId")
+
+
+def _gathered(rows: DataFrame, gene: str, name: str) -> DataFrame:
+    """(id, name): the distinct rows of each gene as one sorted list of structs."""
+    item = F.struct(*(c for c in rows.columns if c != gene))
+    return rows.groupBy(F.col(gene).alias("id")).agg(F.array_sort(F.collect_set(item)).alias(name))
 
 
 def target_index(spark: SparkSession, base: str) -> DataFrame:
-    """The gene index built from the gene table with derived roles and facets."""
-    return target_index_from(tables.read(spark, base, "gene_targets"))
+    """The gene index: every gene of the gene table or the gene models, with what all sources say of it.
+
+    Where sources disagree, the gene table outranks the gene models; ``fieldSources`` names the winner.
+    """
+    genes = tables.read(spark, base, "gene_targets")
+    aliases = target_lookup(genes).select("alias", F.col("targetId").alias("_gene")).distinct()
+
+    def resolved(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(aliases, F.col(name) == F.col("alias")).drop("alias", name)
+
+    safety = target_safety(spark, base)
+    by_id = safety.where("id is not null").withColumnRenamed("id", "_gene").drop("targetFromSourceId")
+    by_symbol = resolved(safety.where("id is null").drop("id"), "targetFromSourceId")
+    essential = mark_essential(genes, *(provider_set(spark, base, "cell_records", s) for s in ("essential_genes", "cell_line_matrices")))
+    sources = {
+        "gene table": gene_descriptions(genes),
+        "gene models": gene_locations(gene_models(spark, base)),
+        "annotations": gene_constraints(provider_set(spark, base, "biology_records", "gene_annotations")),
+        "essential genes": essential.select("id", "isEssential"),
+        "chemical probes": _gathered(resolved(chemical_probes(spark, base), "targetFromSourceId"), "_gene", "chemicalProbes"),
+        "safety liabilities": _gathered(by_id.unionByName(by_symbol), "_gene", "safetyLiabilities"),
+    }
+    return merge_by_rank("id", sources, needed=("gene table", "gene models"))
 
 
 def prioritisation_from(genes: DataFrame, mechanisms: DataFrame, reports: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from evidentia import tables
 from evidentia.plans import clinical, molecules
 
 
-def test_drug_index_keeps_exactly_reported_or_mechanism_molecules(spark, small_base):
+def test_drug_index_keeps_reported_mechanism_and_probe_molecules(spark, small_base):
     idx = molecules.drug_index(spark, small_base)
     ids = {r.id for r in idx.select("id").collect()}
     mols = {r.molecule_chembl_id for r in tables.read(spark, small_base, "molecules").select("molecule_chembl_id").collect()}
@@ -18,7 +18,8 @@ def test_drug_index_keeps_exactly_reported_or_mechanism_molecules(spark, small_b
         for d in (r.chemblIds or [])
         if d is not None
     }
-    assert ids == mols & (reported | mech)
+    probed = {r.chemblId for r in tables.read(spark, small_base, "curated_records").select("probes.chemblId").collect()}
+    assert ids == mols & (reported | mech | probed) and ids - reported - mech
     assert idx.where(F.col("description").isNull()).count() == 0
 
 

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from evidentia.plans import burden, burden_evidence, curated, evidence, ontology, refresh, targets
 from evidentia.sources.archives import adverse_event_reports
@@ -95,7 +96,13 @@ def test_losing_terms_leave_the_disease_index(spark, small_base):
     terms, edges = (spark.read.parquet(f"{small_base}/../sf0.01/{t}.parquet") for t in ("disease_terms", "disease_edges"))
     losers = {r.id for r in ontology.merge_duplicates(terms).where("not isWinner").collect()}
     kept, moved = ontology.without_duplicates(terms, edges)
-    assert losers and kept.count() == terms.count() - len(losers)
+    assert losers and kept.count() == terms.count()
+    assert evidence.live_terms(kept).count() == evidence.live_terms(terms).count() - len(losers)
+    index = ontology.index_from(kept, moved).select("id", F.explode("obsoleteTerms").alias("old"))
+    found = {r.old for r in index.collect()}
+    assert losers <= found
+    live = {r.id for r in evidence.live_terms(terms).collect()}
+    assert {r.id for r in evidence.replacements(terms).collect() if r.replacementId in live} <= found
     ends = {r.x.rsplit("/", 1)[-1] for r in moved.selectExpr("explode(array(sub, obj)) x").collect()}
     assert not ends & losers
 
