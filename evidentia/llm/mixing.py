@@ -91,10 +91,12 @@ def fair_queue(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, in order of virtual finish time: the rows of ``docs``, repeated as often as they are taken.
 
-    A document counts as taken when the budget covers at least half of it.
+    A document counts as taken when the budget covers at least half of it. The first of a source's queue
+    always does, so no source with a target vanishes.
     """
     queue = fair_queue(docs, **options)
-    times = F.round(F.try_divide("queue.taken", "queue.size")).cast("int")
+    first = (F.col("queue.ahead") == 0) & (F.col("queue.taken") > 0)
+    times = F.greatest(F.round(F.try_divide("queue.taken", "queue.size")), first.cast("int")).cast("int")
     finish = (F.col("__pass") * F.col("queue.source_size") + F.col("queue.ahead") + F.col("queue.size")) / F.col("queue.target")
     return (
         queue.filter(times > 0)

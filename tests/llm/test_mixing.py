@@ -41,6 +41,13 @@ def test_sources_get_their_targets(spark):
     assert {r.text for r in mixed.collect()} <= {t for t in texts if t and t.split()}
 
 
+def test_a_source_of_one_long_document_stays(spark):
+    rows = [(1, "a", "long " * 1000)] + [(i, "b", "word " * 10) for i in range(2, 8)] + [(9, "c", "some " * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixed_documents(docs, weights=[1, 9, 9], budget=0.2).collect()
+    assert {r.source for r in mixed} == {"a", "b", "c"}
+
+
 def test_tables_without_words(spark):
     schema = "doc_id long, text string, source string"
     assert fair_queue(spark.createDataFrame([], schema)).collect() == []

@@ -38,3 +38,11 @@ def test_one_of_each_group_whatever_the_ids(spark):
     assert len(third) == 1 and third[0] in rows
     want = [(7, text(0)), (7, text(1)), (-3, text(2, "copy")), (None, text(4)), (1, ""), (2, "")]
     assert sorted(map(str, got)) == sorted(map(str, want + third))
+
+
+def test_only_split_characters_go_with_a_passage(spark):
+    shared = "".join(chr(0x4E00 + i) for i in range(100))  # 300 bytes, three a character
+    texts = [f"\ufffd one {shared}\u4e71", f"two {shared}\u4e72 \ufffd", "no passage \ufffd"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got == {0: "\ufffd one", 1: "two \ufffd", 2: "no passage \ufffd"}
