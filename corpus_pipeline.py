@@ -38,10 +38,16 @@ def _ordered_bytes(column: str) -> Column:
     return F.unhex(F.lpad(F.hex(F.coalesce(F.col(column), F.lit(0)).bitwiseXOR(F.lit(-(2**63)))), 16, "0"))
 
 
+# Stands for the replacement characters of a text while split characters are taken out; no text may use it.
+NONCHARACTER = "\U0010ffff"
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes that recur; a character that a cut splits goes too."""
     cut = suffix_dedup.remove_repeated_bytes(docs)
-    valid = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    own, split = F.lit(NONCHARACTER), F.lit("\ufffd")
+    kept = F.make_valid_utf8(F.replace(F.col("repeats.kept").cast("string"), split, own))
+    valid = F.replace(F.replace(kept, split, F.lit("")), own, split)
     text = F.when(F.col("repeats.removed") > 0, valid).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

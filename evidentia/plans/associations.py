@@ -383,12 +383,14 @@ def association_novelty(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _materialised_propagation(spark: SparkSession, base: str, scored: DataFrame) -> DataFrame:
-    """Propagated evidence written once to the work folder and read back; the three indirect tables reuse it."""
+def _materialised_propagation(spark: SparkSession, base: str, scored: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """Propagated evidence (of ``pairs`` only, if given) written once to the work folder; the three indirect tables reuse it."""
     from evidentia.plans import ontology
 
     weights = tables.read(spark, base, "datasource_weights")
     prop = propagate(scored, ontology.disease_closure(spark, base), ontology.live_ids(spark, base), weights)
+    if pairs is not None:
+        prop = prop.join(pairs, PAIR, "left_semi")
     path = work_path(spark, "propagated-evidence")
     prop.select(*SOURCE_KEYS, "year", "score").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -402,14 +404,17 @@ def materialised_scored_evidence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def association_scores(
-    spark: SparkSession, base: str, aggregations=AGGREGATIONS, scored: DataFrame | None = None
+    spark: SparkSession, base: str, aggregations=AGGREGATIONS, scored: DataFrame | None = None, pairs: DataFrame | None = None
 ) -> DataFrame:
-    """The association release: direct and indirect, by source, by datatype and overall, stacked with isDirect."""
+    """The association release: direct and indirect, by source, by datatype and overall, stacked with isDirect.
+
+    ``pairs`` (targetId, diseaseId) limits the indirect tables to the pairs that a view shows.
+    """
     weights = tables.read(spark, base, "datasource_weights")
     direct = (scored if scored is not None else materialised_scored_evidence(spark, base)).select(
         *SOURCE_KEYS, "year", "score"
     )
-    propagated = _materialised_propagation(spark, base, direct)
+    propagated = _materialised_propagation(spark, base, direct, pairs)
     return _stack(release_tables(direct, propagated, weights, aggregations=aggregations).values())
 
 
