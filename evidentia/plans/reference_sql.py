@@ -746,39 +746,39 @@ SCORED_SOURCES_SQL = [
 ]
 
 
-def _validate(sources: list[str], columns: str) -> str:
+def validation_query(sources: list[str], columns: str) -> str:
     return f"WITH {validation_sql(sources)}\nSELECT {columns} FROM validated"
 
 
-VALIDATE_LITERATURE_EVIDENCE = _validate(
+VALIDATE_LITERATURE_EVIDENCE = validation_query(
     ["europepmc"],
     "id, datasourceId, datatypeId, targetFromSourceId, targetId, diseaseFromSourceMappedId, diseaseId, literature, "
     "score, publicationDate, evidenceDate, qualityControls",
 )
-VALIDATE_GWAS_EVIDENCE = _validate(
+VALIDATE_GWAS_EVIDENCE = validation_query(
     ["gwas_credible_sets"],
     "id, datasourceId, targetId, diseaseId, studyLocusId, variantId, score, evidenceDate, qualityControls",
 )
-VALIDATE_VARIANT_EVIDENCE = _validate(
+VALIDATE_VARIANT_EVIDENCE = validation_query(
     ["eva"], "id, targetId, diseaseId, variantId, score, directionOnTrait, qualityControls"
 )
-VALIDATE_GENE_BURDEN_EVIDENCE = _validate(
+VALIDATE_GENE_BURDEN_EVIDENCE = validation_query(
     ["gene_burden"],
     "id, targetId, diseaseId, score, directionOnTarget, directionOnTrait, pValueMantissa, pValueExponent, qualityControls",
 )
-VALIDATE_CURATED_EVIDENCE = _validate(
+VALIDATE_CURATED_EVIDENCE = validation_query(
     ["clingen"], "id, targetId, diseaseId, confidence, score, evidenceDate, qualityControls"
 )
-VALIDATE_ANIMAL_MODEL_EVIDENCE = _validate(
+VALIDATE_ANIMAL_MODEL_EVIDENCE = validation_query(
     ["impc"], "id, targetId, diseaseId, score, directionOnTrait, directionOnTarget, qualityControls"
 )
-VALIDATE_RARE_DISEASE_EVIDENCE = _validate(["orphanet"], "id, targetId, diseaseId, score, directionOnTrait, qualityControls")
-VALIDATE_SOMATIC_EVIDENCE = _validate(
+VALIDATE_RARE_DISEASE_EVIDENCE = validation_query(["orphanet"], "id, targetId, diseaseId, score, directionOnTrait, qualityControls")
+VALIDATE_SOMATIC_EVIDENCE = validation_query(
     ["intogen", "cancer_gene_census"],
     "id, datasourceId, targetId, diseaseId, score, directionOnTrait, directionOnTarget, qualityControls",
 )
-VALIDATE_SCREEN_EVIDENCE = _validate(["crispr_screen"], "id, targetId, diseaseId, studyId, score, qualityControls")
-VALIDATE_PROTEIN_LITERATURE_EVIDENCE = _validate(
+VALIDATE_SCREEN_EVIDENCE = validation_query(["crispr_screen"], "id, targetId, diseaseId, studyId, score, qualityControls")
+VALIDATE_PROTEIN_LITERATURE_EVIDENCE = validation_query(
     ["uniprot_literature"], "id, targetId, diseaseId, confidence, score, qualityControls"
 )
 

@@ -20,6 +20,9 @@ TABLES = (
     "molecules",
     "drug_mechanisms",
     "datasource_weights",
+    "adverse_event_files",
+    "study_results",
+    "biology_records",
 )
 
 
