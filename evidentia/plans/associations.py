@@ -37,6 +37,9 @@ SOURCE_KEYS = ["datasourceId", "datatypeId", "targetId", "diseaseId"]
 ASSOCIATION_KEYS = ["diseaseId", "targetId", "aggregationType", "aggregationValue"]
 YEARLY_COLUMNS = ASSOCIATION_KEYS + ["year", "associationScore", "yearlyEvidenceCount"]
 
+# Bands of equal width in which the scores of one pair are ranked.
+SCORE_BANDS = 1_024
+
 # Novelty parameters: look-back window in years, logistic decay scale and shift.
 NOVELTY_WINDOW = 10
 NOVELTY_SCALE = 2.0
@@ -280,18 +283,22 @@ def harmonic_prefix(n: F.Column) -> F.Column:
     return F.lit(math.pi**2 / 6) - sum((1 / F.pow((n + i).cast("double"), 2) for i in range(1, 11)), rest)
 
 
-def uncapped_pair_harmonic_sums(spark: SparkSession, base: str) -> DataFrame:
+def pair_harmonic_sums(scored: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
     """Normalised rank-discounted sum of all scores per gene and disease, without the 50 cap.
 
     Equal scores are interchangeable, so they collapse into one row with a
     count in a partial aggregate; a block of m equal scores after G greater
-    ones weighs H(G + m) - H(G). Only distinct scores are ranked per pair,
-    and no group is collected into an array.
+    ones weighs H(G + m) - H(G). Scores are ranked within bands of equal width,
+    and the totals of the higher bands are added, so the scores of one pair
+    spread over many tasks.
     """
-    scored = scored_evidence(spark, base).where(F.col("score").isNotNull())
-    blocks = scored.groupBy(*PAIR, "score").agg(F.count(F.lit(1)).alias("_m"))
-    w = Window.partitionBy(*PAIR).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = blocks.withColumn("_g", F.coalesce(F.sum("_m").over(w), F.lit(0)))
+    blocks = scored.where("score is not null").groupBy(*PAIR, "score").agg(F.count(F.lit(1)).alias("_m"))
+    blocks = blocks.withColumn("_band", F.floor(F.col("score") * bands))
+    higher = Window.partitionBy(*PAIR).orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocks.groupBy(*PAIR, "_band").agg(F.sum("_m").alias("_n"))
+    totals = totals.select(*PAIR, "_band", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
+    within = Window.partitionBy(*PAIR, "_band").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = blocks.join(totals, [*PAIR, "_band"]).withColumn("_g", F.col("_above") + F.coalesce(F.sum("_m").over(within), F.lit(0)))
     weight = harmonic_prefix(F.col("_g") + F.col("_m")) - harmonic_prefix(F.col("_g"))
     return ranked.groupBy(*PAIR).agg(
         (F.sum(F.col("score") * weight) / F.lit(H1000)).alias("score"),
@@ -299,6 +306,11 @@ def uncapped_pair_harmonic_sums(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def uncapped_pair_harmonic_sums(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised rank-discounted sum of all scores of every gene-disease pair."""
+    return pair_harmonic_sums(scored_evidence(spark, base))
+
+
 def top_evidence_scores(spark: SparkSession, base: str) -> DataFrame:
     """The 50 highest scores of every gene-disease pair, descending, with the count of all its scores."""
     scored = scored_evidence(spark, base).where(F.col("score") > 0)

@@ -20,6 +20,7 @@ from evidentia import tables
 from evidentia.functions.columns import capitalise_words, stage_from_rank, stage_rank, stage_score
 from evidentia.operators.quality import QC, split_by_flags
 from evidentia.plans.evidence import disease_lookup, live_terms
+from evidentia.session import work_path
 
 UNAPPROVED_PHASE4 = "PHASE_IV_NOT_APPROVED"
 UNVALIDATED_INDICATION = "UNVALIDATED_INDICATION"
@@ -138,9 +139,13 @@ def unvalidated_indication_flags_from(reports: DataFrame, pairs: DataFrame) -> D
 
 
 def curate_reports(reports: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per report with remapped diseases, a title and its quality flags (input flags kept)."""
-    r = remap_report_diseases(distinct_reports(reports), terms)
-    r = report_titles_from(r)
+    """One row per report with remapped diseases, a title and its quality flags (input flags kept).
+
+    The remapped reports are written to the work folder once, as every flag reads them.
+    """
+    spark, path = reports.sparkSession, work_path(reports.sparkSession, "remapped-reports")
+    report_titles_from(remap_report_diseases(distinct_reports(reports), terms)).write.parquet(path)
+    r = spark.read.parquet(path)
     pairs = report_pairs(r)
     p4 = unapproved_phase4_flags_from(r, pairs).withColumnRenamed("flagged", "_p4")
     uv = unvalidated_indication_flags_from(r, pairs).withColumnRenamed("flagged", "_uv")
