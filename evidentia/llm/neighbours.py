@@ -108,6 +108,41 @@ def build_graph(points: np.ndarray, beam: int = 48) -> tuple[np.ndarray, np.ndar
     return graph, entries
 
 
+class ShardIndex:
+    """The graph over the distinct vectors of a shard, each with its ids."""
+
+    def __init__(self, vectors: np.ndarray, ids: pd.Series, k: int):
+        self.k, self.vectors, self.points = k, vectors, vectors.astype(np.float32)
+        self.graph, self.entries = build_graph(self.points)
+        self.ids = np.full((len(vectors), k + 1), -1, np.int64)
+        for i, own in enumerate(ids):
+            self.ids[i, : len(own)] = own
+
+    def search(self, own: np.ndarray, wanted: np.ndarray, beam: int) -> pd.DataFrame:
+        """(query_id, vec_id, score): the ``k`` nearest that a beam search finds for the vectors ``wanted`` with the ids ``own``."""
+        k, asked = self.k, wanted.astype(np.float32)
+
+        def measure(q: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            gap = self.points[nodes] - asked[q][:, None, :]
+            return np.einsum("qnd,qnd->qn", gap, gap)
+
+        found = beam_search(measure, len(own), self.graph, self.entries, beam)[:, : 2 * k + 2]
+        gap = self.vectors[found] - wanted[:, None, :]
+        far = np.where(found < 0, np.inf, np.sqrt((gap * gap).sum(2)))
+        near = np.where(found[:, :, None] < 0, -1, self.ids[found]).reshape(len(own), -1)
+        far = np.repeat(far, k + 1, axis=1)
+        far[(near < 0) | (near == own[:, None])] = np.inf
+        best = np.lexsort((near, far), axis=1)[:, :k]
+        out = pd.DataFrame(
+            {
+                "query_id": np.repeat(own, best.shape[1]),
+                "vec_id": np.take_along_axis(near, best, 1).ravel(),
+                "score": np.take_along_axis(far, best, 1).ravel(),
+            }
+        )
+        return out[np.isfinite(out["score"])]
+
+
 def usable(vector: str):
     """Vectors with at least one component other than zero, and none null, infinite or not a number."""
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -130,62 +165,31 @@ def nearest(base: DataFrame, queries: DataFrame, k: int = 10, beam: int = 96) ->
     rows = clean(base).dropDuplicates(["embedding", "vec_id"]).withColumn("place", F.row_number().over(first)).filter(F.col("place") <= k + 1)
     points = rows.groupBy("embedding", "size").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     shards = max(1, -(-base.count() // SHARD_ROWS))
-    points = points.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
-
-    def index(shard: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.array(shard["embedding"].tolist(), np.float64)
-        graph, entries = build_graph(vectors.astype(np.float32))
-        ids = np.full((len(shard), k + 1), -1, np.int64)
-        for i, own in enumerate(shard["ids"]):
-            ids[i, : len(own)] = own
-        packed = [x.tobytes() for x in (vectors, graph.astype(np.int32), entries.astype(np.int32), ids)]
-        return pd.DataFrame([[shard["size"].iloc[0], shard["shard"].iloc[0], *packed]])
-
-    indexed = points.groupBy("size", "shard").applyInPandas(
-        index, "size int, shard int, vectors binary, graph binary, entries binary, ids binary"
-    )
+    points = points.select("size", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asked"), "ids", "embedding")
     asked = clean(queries).dropDuplicates(["vec_id", "embedding"])
-    blocks = max(1, -(-asked.count() // QUERY_ROWS))
-    asked = (
-        asked.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list("vec_id").alias("asked"), F.collect_list("embedding").alias("wanted"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    )
+    asked = asked.select("size", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asked"), F.array("vec_id").alias("ids"), "embedding")
+    # each task meets a shard's points first, then the queries, which stream past the finished graph
+    dealt = points.unionByName(asked).repartitionById(shards, F.pmod(F.col("shard") + F.col("size"), F.lit(shards)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, held, index = None, [], None
         for batch in batches:
-            for row in batch.itertuples():
-                vectors = np.frombuffer(row.vectors, np.float64).reshape(-1, row.size)
-                graph = np.frombuffer(row.graph, np.int32).reshape(-1, DEGREE).astype(np.int64)
-                ids = np.frombuffer(row.ids, np.int64).reshape(-1, k + 1)
-                wanted = np.array([list(v) for v in row.wanted], np.float64)
-                own = np.array(row.asked)
-                points, asked = vectors.astype(np.float32), wanted.astype(np.float32)
-
-                def measure(q: np.ndarray, nodes: np.ndarray, points=points, asked=asked) -> np.ndarray:
-                    gap = points[nodes] - asked[q][:, None, :]
-                    return np.einsum("qnd,qnd->qn", gap, gap)
-
-                found = beam_search(measure, len(own), graph, np.frombuffer(row.entries, np.int32), beam)
-                found = found[:, : 2 * k + 2]
-                gap = vectors[found] - wanted[:, None, :]
-                far = np.where(found < 0, np.inf, np.sqrt((gap * gap).sum(2)))
-                near = np.where(found[:, :, None] < 0, -1, ids[found]).reshape(len(own), -1)
-                far = np.repeat(far, k + 1, axis=1)
-                far[(near < 0) | (near == own[:, None])] = np.inf
-                best = np.lexsort((near, far), axis=1)[:, :k]
-                out = pd.DataFrame(
-                    {
-                        "query_id": np.repeat(own, best.shape[1]),
-                        "vec_id": np.take_along_axis(near, best, 1).ravel(),
-                        "score": np.take_along_axis(far, best, 1).ravel(),
-                    }
-                )
-                yield out[np.isfinite(out["score"])]
+            for (*now, is_query), part in batch.groupby(["size", "shard", "asked"]):
+                if now != shard:
+                    shard, held, index = now, [], None
+                vectors = np.array(part["embedding"].tolist(), np.float64)
+                if not is_query:
+                    held.append((vectors, part["ids"]))
+                    continue
+                if held:
+                    index, held = ShardIndex(np.concatenate([v for v, _ in held]), pd.concat([i for _, i in held]), k), []
+                own = part["ids"].str[0].to_numpy(np.int64)
+                for start in range(0, len(own) if index else 0, QUERY_ROWS):
+                    yield index.search(own[start : start + QUERY_ROWS], vectors[start : start + QUERY_ROWS], beam)
 
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        asked.join(indexed, ["size", "shard"])
+        dealt.sortWithinPartitions("size", "shard", "asked")
         .mapInPandas(search, "query_id long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)

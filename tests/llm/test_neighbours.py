@@ -40,3 +40,16 @@ def test_recall_copies_and_odd_vectors(spark, monkeypatch):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(none, none).collect() == []
+
+
+def test_queries_of_all_shards_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 20)
+    points = np.random.default_rng(5).normal(size=(2000, 8)).astype(np.float32).astype(float).tolist()
+    df = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<float>")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "100k")
+    try:
+        got = neighbours.nearest(df, df.filter("vec_id % 10 = 0")).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert len(got) == 2000
