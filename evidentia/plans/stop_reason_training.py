@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +85,8 @@ def model_factory(counts: DataFrame, labels: Sequence[str], held_out: bool = Fal
     neither the text nor its label has a part in its own result.
     """
     table = np.zeros((FOLDS, FEATURES + 1, len(labels) + 1))
-    for row in counts.collect():
-        table[row.fold, row.feature] = row.counts
+    rows = counts.toArrow()
+    table[rows["fold"].to_numpy(), rows["feature"].to_numpy()] = pc.list_flatten(rows["counts"]).to_numpy().reshape(-1, table.shape[2])
     total = table.sum(axis=0)
     weights = np.stack([_weights(total - own) for own in table]) if held_out else _weights(total)[None]
 

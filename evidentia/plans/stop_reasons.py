@@ -52,7 +52,8 @@ def classify_texts(
             yield pd.DataFrame({"_text": texts, out: rows})
 
     scored = distinct.mapInPandas(score, f"_text string, {out} array<string>")
-    return df.join(scored, df[text] == scored["_text"], "left").drop("_text")
+    # texts made by exploding rows are far more than the size estimate says, so they must not be broadcast
+    return df.join(scored.hint("merge"), df[text] == scored["_text"], "left").drop("_text")
 
 
 # Stop-reason categories of the default keyword model, each with the words that signal it.

@@ -23,3 +23,14 @@ def test_threshold_and_fallback(spark):
     assert got["r3"] == ["Business"]
     assert got["r4"] is None
     assert got["r5"] == [UNCATEGORISED]
+
+
+def test_texts_made_by_exploding_rows_are_not_broadcast(spark):
+    df = spark.range(1).selectExpr("explode(sequence(1, 20000)) AS n").selectExpr("concat('reason ', n) AS why")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "100k")
+    try:
+        got = classify_texts(df, "why", lambda: lambda texts: np.ones((len(texts), 1)), ["Any"]).where("categories = array('Any')").count()
+    finally:
+        spark.conf.unset(limit)
+    assert got == 20_000
