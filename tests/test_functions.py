@@ -112,3 +112,12 @@ def test_harmonic_prefix_matches_direct_sums(spark):
     got = {r.n: r.h for r in df.select("n", harmonic_prefix(F.col("n")).alias("h")).collect()}
     for n in ns:
         assert got[n] == pytest.approx(sum(1.0 / (i * i) for i in range(1, n + 1)), abs=1e-12)
+
+
+def test_closure_of_long_paths_shortcuts_and_a_cycle(spark):
+    edges = [(i, i + 1) for i in range(40)] + [(3, 20), (0, 9), (40, 33), (7, None)]
+    reach = {a: {b for x, b in edges if x == a and b is not None} for a in range(41)}
+    for _ in range(41):
+        reach = {a: found.union(*(reach[b] for b in found)) for a, found in reach.items()}
+    got = transitive_closure(spark.createDataFrame(edges, "child long, parent long")).collect()
+    assert sorted((r.id, r.ancestor) for r in got) == sorted((a, b) for a, found in reach.items() for b in found if a != b)
