@@ -77,3 +77,21 @@ def test_scores_of_one_pair_are_ranked_across_bands(spark):
         assert got["G"].score == pytest.approx(want, abs=1e-12) and got["G"].scoreCount == len(scores)
         assert got["H"].score == pytest.approx(0.5 / H1000)
     assert associations.pair_harmonic_sums(rows.where(F.lit(False))).collect() == []
+
+
+def test_rows_without_references_are_dealt_to_many_tasks(spark):
+    rows = [(f"gene{i}", None if i % 2 else []) for i in range(200)] + [("cited", [" pmid1 ", "PMID2"])]
+    cited = spark.createDataFrame(rows, "targetFromSourceId string, literature array<string>")
+    dates = spark.createDataFrame([("PMID1", "2001-02-03"), ("PMID2", "1999-01-01")], "ref string, publicationDate string")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        found = evidence.resolve_publication_date(cited, dates).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.targetFromSourceId: r.publicationDate for r in found} == {**{f"gene{i}": None for i in range(200)}, "cited": "1999-01-01"}
+    sizes = Counter(r.task for r in found if r.literature is None)
+    assert max(sizes.values()) < 60
