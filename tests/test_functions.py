@@ -121,3 +121,10 @@ def test_closure_of_long_paths_shortcuts_and_a_cycle(spark):
         reach = {a: found.union(*(reach[b] for b in found)) for a, found in reach.items()}
     got = transitive_closure(spark.createDataFrame(edges, "child long, parent long")).collect()
     assert sorted((r.id, r.ancestor) for r in got) == sorted((a, b) for a, found in reach.items() for b in found if a != b)
+
+
+def test_closure_limited_to_some_ancestors(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(3, 20), (0, 9), (40, 33)], "child long, parent long")
+    wanted = spark.createDataFrame([(12,), (35,), (99,)], "term long")
+    got = {(r.id, r.ancestor) for r in transitive_closure(edges, ancestors=wanted).collect()}
+    assert got == {(r.id, r.ancestor) for r in transitive_closure(edges).collect() if r.ancestor in (12, 35)}
