@@ -15,7 +15,7 @@ from evidentia.operators.reshape import top_or_above
 from evidentia.plans.burden_evidence import provider_set
 from evidentia.plans.evidence import validate_all
 from evidentia.plans.genotypes import pharmacogenetics
-from evidentia.plans.ontology import closure_from, therapeutic_areas_from
+from evidentia.plans.ontology import area_terms, closure_from, therapeutic_areas_from
 from evidentia.plans.profiles import PROFILES
 from evidentia.plans.variants import variant_parts
 from evidentia.session import work_path
@@ -185,7 +185,7 @@ def coding_variants(spark: SparkSession, base: str) -> DataFrame:
     )
     path = work_path(spark, "variant-support")
     support.write.parquet(path)
-    areas = therapeutic_areas_from(terms, closure_from(terms, tables.read(spark, base, "disease_edges")))
+    areas = therapeutic_areas_from(terms, closure_from(terms, tables.read(spark, base, "disease_edges"), area_terms(terms)))
     return coding_variant_view(coding_changes(provider_set(spark, base, "biology_records", "variant_index")), spark.read.parquet(path), areas, genes)
 
 
