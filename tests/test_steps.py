@@ -95,3 +95,15 @@ def test_rows_without_references_are_dealt_to_many_tasks(spark):
     assert {r.targetFromSourceId: r.publicationDate for r in found} == {**{f"gene{i}": None for i in range(200)}, "cited": "1999-01-01"}
     sizes = Counter(r.task for r in found if r.literature is None)
     assert max(sizes.values()) < 60
+
+
+def test_checked_evidence_is_not_yet_flagged_for_duplicates(spark, odd_base):
+    from evidentia.plans.profiles import PROFILES
+
+    row = {"datasourceId": "europepmc", "datatypeId": "literature", "targetFromSourceId": "gene", "diseaseFromSourceMappedId": "disease"}
+    raw = spark.createDataFrame([row, row], evidence.EVIDENCE_SCHEMA)
+    lookups = [tables.read(spark, odd_base, t).limit(0) for t in ("gene_targets", "disease_terms", "literature_index")]
+    checked = evidence.check_evidence(raw, *lookups, PROFILES["europepmc"])
+    flags = [evidence.DUPLICATED in r.qualityControls for r in checked.collect()]
+    assert flags == [False, False]
+    assert sorted(evidence.DUPLICATED in r.qualityControls for r in evidence.flag_repeated_evidence(checked).collect()) == [False, True]
